@@ -28,6 +28,12 @@ def _fs(spark: SparkSession, target: str):
     return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, target: str) -> bool:
+    """Whether ``target`` exists on its file system."""
+    _, path, fs = _fs(spark, target)
+    return bool(fs.exists(path))
+
+
 def complete_versions(spark: SparkSession, target: str) -> list[int]:
     """Numbers of the fully written versions of a keyed table, ascending."""
     jvm, path, fs = _fs(spark, target)
