@@ -19,6 +19,7 @@ from ..functions.text import trim_blanks
 from ..operators import cleaning, reports
 from ..schemas import DEDUP_KEYS, STORED_POSTING
 from ..sources.tables import read_table, table_path
+from ..sources.workspace import materialize, new_run_dir
 from .sql import ANALYSIS_ROWS_SQL, BASE_LINK_SQL, CATEGORY_SQL, POSTED_DATE_SQL
 
 
@@ -360,17 +361,17 @@ QUALIFY rank <= 3
 def top_company_month_matrix(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Month-of-year counts of the ``k`` biggest recruiters, one column per month.
 
-    The top list holds exactly ``k`` rows, so it is broadcast to the scan of
-    the analysis rows without shuffling them.
+    One aggregation per company yields its twelve month counts and its total;
+    the ``k`` largest totals are then taken per task and merged
+    (``TakeOrderedAndProject``). No join, one pass over the deduplicated rows.
     """
     dated = _dated(spark, root)
-    top = reports.top_k(reports.postings_by(dated, "company_name"), k).select("rank", "company_name")
-    joined = dated.join(F.broadcast(top), "company_name")
     months = [
         F.count_if(F.col("posted_month") == m).cast("bigint").alias(f"m{m:02d}") for m in range(1, 13)
     ]
-    matrix = joined.groupBy("rank", "company_name").agg(*months, F.count(F.lit(1)).alias("total"))
-    return matrix.orderBy("rank")
+    per_company = dated.groupBy("company_name").agg(*months, F.count(F.lit(1)).alias("total"))
+    ranked = reports.top_k(per_company, k, by="total", name="company_name")
+    return ranked.select("rank", "company_name", *[f"m{m:02d}" for m in range(1, 13)], "total")
 
 
 TOP_COMPANY_MONTH_MATRIX_SQL = f"""
@@ -384,33 +385,48 @@ FROM a JOIN top USING (company_name) GROUP BY rank, top.company_name
 """
 
 
-def hiring_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def hiring_report(spark: SparkSession, root: str, k: int = 20, work_dir: str | None = None) -> DataFrame:
     """The four hiring questions in one table: ``companies``, ``top_companies``,
     ``category``, ``month`` and ``day`` rows of ``(report, item, rank, postings)``.
 
-    All branches read the same deduplicated rows; Spark reuses that shuffle
-    for every branch instead of deduplicating five times.
+    The deduplicated rows are reduced once to counts per (company, title,
+    month, day) and written to the work area; the five answers are read from
+    that much smaller table, so the posting table is scanned and deduplicated
+    once, not once per answer.
     """
-    dated = _dated(spark, root)
+    summary = postings_by_company_title_month_day(spark, root)
+    path = f"{work_dir or new_run_dir(spark, 'hiring-report')}/summary"
+    summary = materialize(summary, path)
     no_rank = F.lit(None).cast("int").alias("rank")
-    companies = reports.count_distinct(dated, "company_name", "postings").select(
+    companies = reports.count_distinct(summary, "company_name", "postings").select(
         F.lit("companies").alias("report"), F.lit(None).cast("string").alias("item"), no_rank, "postings"
     )
-    top = reports.top_k(reports.postings_by(dated, "company_name"), k).select(
+
+    def total_by(column: str) -> DataFrame:
+        return summary.groupBy(column).agg(F.sum("postings").cast("bigint").alias("postings"))
+
+    top = reports.top_k(total_by("company_name"), k).select(
         F.lit("top_companies").alias("report"), F.col("company_name").alias("item"), "rank", "postings"
     )
-    category = reports.postings_by_category(dated).select(
-        F.lit("category").alias("report"), F.col("category").alias("item"), no_rank, "postings"
-    )
-    month = reports.postings_by(dated, "posted_month").select(
+    per_title = total_by("job_title")
+    category = per_title.groupBy(classify_title("job_title").alias("category")).agg(
+        F.sum("postings").cast("bigint").alias("postings")
+    ).select(F.lit("category").alias("report"), F.col("category").alias("item"), no_rank, "postings")
+    month = total_by("posted_month").select(
         F.lit("month").alias("report"), F.col("posted_month").cast("string").alias("item"), no_rank, "postings"
     )
-    day = reports.postings_by(dated, "posted_day").select(
+    day = total_by("posted_day").select(
         F.lit("day").alias("report"), F.col("posted_day").cast("string").alias("item"), no_rank, "postings"
     )
     return companies.unionByName(top).unionByName(category).unionByName(month).unionByName(day)
 
 
+def postings_by_company_title_month_day(spark: SparkSession, root: str) -> DataFrame:
+    """Analysis rows per (company, title, month of year, day of month): the
+    compact table every hiring answer can be computed from."""
+    return reports.postings_by(_dated(spark, root), "company_name", "job_title", "posted_month", "posted_day")
+
+
 HIRING_REPORT_SQL = f"""
 WITH a AS ({ANALYSIS_ROWS_SQL}),
 c AS (SELECT company_name, count(*) AS postings FROM a GROUP BY ALL)
