@@ -45,3 +45,12 @@ def content_id(*fields: str) -> Column:
 def random_id() -> Column:
     """A random UUID string per row (version 4)."""
     return F.expr("uuid()")
+
+
+def with_id(df, mode: str = "content", column: str = "id"):
+    """Add an id column: ``content`` (stable across replays) or ``random``."""
+    if mode == "content":
+        return df.withColumn(column, content_id())
+    if mode == "random":
+        return df.withColumn(column, random_id())
+    raise ValueError(f"unknown id mode {mode!r}")

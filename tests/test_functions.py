@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings
@@ -165,3 +165,33 @@ def test_deduplicate_is_idempotent(spark, odd, tmp_path):
     once = A.deduplicate_postings(spark, odd)
     twice = deduplicate(once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_conform_records_and_ids(spark):
+    from hirescope.functions.ids import with_id
+    from hirescope.operators.cleaning import conform_records, project_analysis
+
+    # Made-up record with an extra column and two fields missing.
+    df = spark.createDataFrame([("t", "c", 1)], "job_title string, company_name string, extra int")
+    out = conform_records(df)
+    assert out.columns == ["job_title", "company_name", "address", "posted_time", "job_link"]
+    assert tuple(out.collect()[0]) == ("t", "c", None, None, None)
+    a = with_id(out).collect()[0]["id"]
+    assert a == with_id(out).collect()[0]["id"]
+    assert with_id(out, "random").collect()[0]["id"] != a
+    assert project_analysis(with_id(out)).columns == ["job_title", "company_name", "id"]
+
+
+def test_write_table_stream_appends_and_resumes(spark, tmp_path):
+    from hirescope.schemas import MESSAGE_ENVELOPE
+    from hirescope.streaming.ingest import decode_stream, read_message_stream, write_table_stream
+
+    src = str(tmp_path / "src")
+    # Made-up messages written in two files.
+    for i in range(2):
+        rows = [(None, b'{"job_title": "t%d"}' % i, "job_data", 0, i, datetime(2025, 1, 1), 0)]
+        spark.createDataFrame(rows, MESSAGE_ENVELOPE).write.mode("append").parquet(src)
+        stream = decode_stream(read_message_stream(spark, src))
+        write_table_stream(stream, str(tmp_path / "out"), str(tmp_path / "ck"), bounded=True)
+    titles = sorted(r["job_title"] for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert titles == ["t0", "t1"]
