@@ -8,7 +8,7 @@ the tables registered as views; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.classify import classify_title, classify_with_rule_table
@@ -572,3 +572,57 @@ FROM (SELECT company_name, min(as_of) AS f FROM job_data WHERE company_name IS N
 
 def job_data_path(root: str) -> str:
     return table_path(root, "job_data")
+
+
+def repost_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """How long postings stay listed: per base link, sightings, first and last
+    observation day and the days between them."""
+    stored = stored_postings(spark, root).where(F.col("job_link").isNotNull())
+    per_posting = stored.groupBy(base_link("job_link").alias("base_link")).agg(
+        F.count(F.lit(1)).alias("sightings"), F.min("as_of").alias("first_seen"), F.max("as_of").alias("last_seen")
+    )
+    return per_posting.withColumn("days_listed", F.datediff("last_seen", "first_seen"))
+
+
+REPOST_INTERVALS_SQL = f"""
+SELECT {BASE_LINK_SQL} AS base_link, count(*) AS sightings, min(as_of) AS first_seen, max(as_of) AS last_seen,
+       CAST(max(as_of) - min(as_of) AS INT) AS days_listed
+FROM job_data WHERE job_link IS NOT NULL GROUP BY 1
+"""
+
+
+def company_postings_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Analysis rows per company and calendar month of the posting date, to
+    follow each company's hiring over time (undated rows as a NULL month)."""
+    return reports.postings_by(_dated(spark, root), "company_name", "posted_year", "posted_month")
+
+
+COMPANY_POSTINGS_BY_MONTH_SQL = f"""
+SELECT company_name, CAST(year({POSTED_DATE_SQL}) AS INT) AS posted_year,
+       CAST(month({POSTED_DATE_SQL}) AS INT) AS posted_month, count(*) AS postings
+FROM ({ANALYSIS_ROWS_SQL}) GROUP BY ALL
+"""
+
+
+def category_share_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Job-field mix per city: analysis rows per (city, field) and their share
+    of the city's rows. Counted per (city, title) first; titles are classified
+    once per group and the shares come from a window over at most ten rows per
+    city."""
+    rows = cleaning.analysis_rows(stored_postings(spark, root))
+    city = trim_blanks(F.try_element_at(F.split("address", ","), F.lit(2))).alias("city")
+    per_title = reports.postings_by(rows, city, "job_title")
+    per_field = per_title.groupBy("city", classify_title("job_title").alias("category")).agg(
+        F.sum("postings").cast("bigint").alias("postings")
+    )
+    share = F.col("postings") / F.sum("postings").over(Window.partitionBy("city"))
+    return per_field.withColumn("share", share)
+
+
+CATEGORY_SHARE_BY_CITY_SQL = f"""
+SELECT city, category, postings, postings / sum(postings) OVER (PARTITION BY city) AS share FROM (
+  SELECT CASE WHEN len(string_split(address, ',')) >= 2
+              THEN regexp_replace(string_split(address, ',')[2], '^\\s+|\\s+$', '', 'g') END AS city,
+         {CATEGORY_SQL} AS category, count(*) AS postings
+  FROM ({ANALYSIS_ROWS_SQL}) GROUP BY ALL)
+"""

@@ -42,6 +42,9 @@ CASES = [
     (A.daily_observed_postings, A.DAILY_OBSERVED_POSTINGS_SQL),
     (A.company_repost_rate, A.COMPANY_REPOST_RATE_SQL),
     (A.new_companies_by_month, A.NEW_COMPANIES_BY_MONTH_SQL),
+    (A.repost_intervals, A.REPOST_INTERVALS_SQL),
+    (A.company_postings_by_month, A.COMPANY_POSTINGS_BY_MONTH_SQL),
+    (A.category_share_by_city, A.CATEGORY_SHARE_BY_CITY_SQL),
 ]
 
 
