@@ -21,6 +21,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.workspace import materialize
+
 
 def _ceil_times(n, t: Fraction):
     """ceil(t * n) for an integer column n, exactly."""
@@ -70,17 +72,26 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def similar_text_pairs(texts: DataFrame, words: str = "words", text: str = "text", threshold: float = 0.8) -> DataFrame:
+def similar_text_pairs(
+    texts: DataFrame,
+    words: str = "words",
+    text: str = "text",
+    threshold: float = 0.8,
+    work_dir: str | None = None,
+) -> DataFrame:
     """Pairs of distinct texts whose word sets have Jaccard >= ``threshold``.
 
     ``texts`` has one row per distinct text with its ``words`` array. Texts
     with an empty word set are left out. Returns ``text_a < text_b`` and
-    ``similarity``.
+    ``similarity``. With ``work_dir`` the word sets are written there once,
+    so costly word splitting is not repeated by each join that reads them.
     """
     keyed = texts.select(
         F.col(text).alias("text"), F.array_sort(F.array_distinct(F.col(words))).alias("tokens")
     ).where(F.size("tokens") > 0)
     keyed = keyed.withColumn("set_id", F.array_join("tokens", " "))
+    if work_dir is not None:
+        keyed = materialize(keyed, f"{work_dir}/word-sets")
     sets = keyed.select("set_id", "tokens").distinct()
     pairs = similar_set_pairs(sets, threshold)
     members = keyed.select("set_id", "text")

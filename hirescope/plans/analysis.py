@@ -98,17 +98,23 @@ FROM job_data GROUP BY company_name, job_link, job_title, posted_time HAVING cou
 )
 
 
-def validate_stored_postings(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+def validate_stored_postings(
+    spark: SparkSession, root: str, quarantine: str | None = None, passed: str | None = None
+) -> DataFrame:
     """Rows breaking at least one rule, with the sorted names of the rules.
 
-    With ``quarantine`` the failing rows (whole row plus reasons) are also
-    written there as a side table; passing rows are left for analysis.
+    The failing rows (whole row plus reasons) are written to the side table
+    ``quarantine`` (a fresh work-area folder by default) and read back from
+    there. With ``passed`` the rows breaking no rule are written there
+    unchanged for analysis; :func:`hirescope.operators.cleaning.validate_postings`
+    returns both sides lazily for callers that chain further steps.
     """
-    _, failing = cleaning.validate_postings(stored_postings(spark, root))
-    if quarantine is not None:
-        failing.write.mode("errorifexists").parquet(quarantine)
-        failing = spark.read.parquet(quarantine)
-    return failing.select("id", "reasons")
+    passing, failing = cleaning.validate_postings(stored_postings(spark, root))
+    quarantine = quarantine or f"{new_run_dir(spark, 'validation')}/quarantine"
+    failing.write.mode("errorifexists").parquet(quarantine)
+    if passed is not None:
+        passing.write.mode("errorifexists").parquet(passed)
+    return spark.read.parquet(quarantine).select("id", "reasons")
 
 
 def drop_incomplete_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -177,10 +183,10 @@ FROM (SELECT *, {POSTED_DATE_SQL} AS d FROM job_data)
 
 
 def prepare_analysis_postings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """The analysis table; with ``target`` it is written there and read back."""
+    """Write the analysis table to ``target`` (a fresh work-area folder by
+    default) and return it as read back."""
     prepared = cleaning.prepare_postings(stored_postings(spark, root))
-    if target is None:
-        return prepared
+    target = target or f"{new_run_dir(spark, 'analysis-table')}/postings"
     prepared.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

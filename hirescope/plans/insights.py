@@ -118,7 +118,7 @@ def near_duplicate_titles(spark: SparkSession, root: str, threshold: float = 0.8
     ``threshold``, found by an exact prefix-filtering join."""
     titles = _stored(spark, root).where(F.col("job_title").isNotNull()).select("job_title").distinct()
     texts = titles.select(F.col("job_title").alias("text"), words_of("job_title").alias("words"))
-    pairs = similar_text_pairs(texts, threshold=threshold)
+    pairs = similar_text_pairs(texts, threshold=threshold, work_dir=new_run_dir(spark, "near-duplicates"))
     return pairs.select(F.col("text_a").alias("title_a"), F.col("text_b").alias("title_b"), "similarity")
 
 

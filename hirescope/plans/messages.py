@@ -72,18 +72,21 @@ def quarantine(envelope: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def quarantine_bad_messages(spark: SparkSession, root: str, side_table: str | None = None) -> DataFrame:
+def quarantine_bad_messages(
+    spark: SparkSession, root: str, side_table: str | None = None, good: str | None = None
+) -> DataFrame:
     """Messages whose payload is not a JSON object, with raw text and reason.
 
-    With ``side_table`` they are also written there, so ingest can continue
-    with the good messages while the bad ones wait for inspection.
+    They are written to ``side_table`` (a fresh work-area folder by default)
+    and read back, so they wait for inspection instead of becoming all-NULL
+    postings. With ``good`` the posting objects are written there for ingest.
     """
-    _, bad = quarantine(messages(spark, root))
-    bad = bad.select("partition", "offset", "raw", "reason")
-    if side_table is not None:
-        bad.write.mode("errorifexists").parquet(side_table)
-        return spark.read.parquet(side_table)
-    return bad
+    ok, bad = quarantine(messages(spark, root))
+    side_table = side_table or f"{new_run_dir(spark, 'quarantine')}/messages"
+    bad.select("partition", "offset", "raw", "reason").write.mode("errorifexists").parquet(side_table)
+    if good is not None:
+        ok.write.mode("errorifexists").parquet(good)
+    return spark.read.parquet(side_table)
 
 
 def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -155,10 +158,6 @@ GROUP BY partition
 """
 
 
-class OffsetCheckFailed(RuntimeError):
-    """The message log has repeated or missing offsets."""
-
-
 def partition_offset_check(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Per (topic, partition): counts, offset range, repeats, gaps and times.
 
