@@ -54,11 +54,13 @@ def payload_status(value: Column | str) -> Column:
 
 
 def decode_payload(value: Column | str) -> Column:
-    """Struct of the five posting fields read from a message value."""
-    v = _col(value)
-    parsed = _parsed(v)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return F.when(is_object, F.try_variant_get(parsed, "$", _RECORD_DDL))
+    """Struct of the five posting fields read from a message value.
+
+    Reading the whole value as the record struct yields NULL for anything but
+    a JSON object (arrays, strings, numbers, ``null``), so no separate type
+    test is needed.
+    """
+    return F.try_variant_get(_parsed(_col(value)), "$", _RECORD_DDL)
 
 
 def decoded_fields(value: Column | str = "value") -> list[Column]:

@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used by the tests."""
+"""Plain-Python versions of the jobs' rules, used as test oracles."""
 
 from __future__ import annotations
 
