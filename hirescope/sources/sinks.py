@@ -88,6 +88,28 @@ def merge_by_key(
     return spark.read.parquet(next_version)
 
 
+def envelope(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Give messages (``key``, ``value`` and any extra columns) the broker
+    envelope: ``topic``, ``partition``, ``offset``, ``timestamp`` and
+    ``timestampType`` (0, set by the producer).
+
+    Each Spark partition becomes one message partition and a row's position in
+    it its offset (contiguous from 0), both read from
+    ``monotonically_increasing_id`` without a shuffle.
+    """
+    position = F.monotonically_increasing_id()
+    return messages.select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        F.shiftright(position, 33).cast("int").alias("partition"),
+        position.bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        *[c for c in messages.columns if c not in ("key", "value", "topic")],
+    )
+
+
 def write_messages(
     messages: DataFrame,
     target: str,
@@ -99,8 +121,9 @@ def write_messages(
 
     With ``fmt='kafka'`` each row is sent to ``topic`` on the brokers named in
     ``options`` (``kafka.bootstrap.servers``); a send error fails the job. Any
-    other format writes the envelope (``key, value, topic`` plus the other
-    columns) to the folder ``target``, from where a file stream reads it.
+    other format appends the full envelope (see :func:`envelope`, plus the
+    other columns) to the folder ``target``, from where a file stream reads it
+    exactly as it would read the topic.
     """
     if fmt == "kafka":
         (
@@ -111,5 +134,4 @@ def write_messages(
             .save()
         )
         return
-    envelope = messages.withColumn("topic", F.lit(topic))
-    envelope.write.mode("append").format(fmt).options(**(options or {})).save(target)
+    envelope(messages, topic).write.mode("append").format(fmt).options(**(options or {})).save(target)
