@@ -49,7 +49,7 @@ def payload_status(value: Column | str) -> Column:
         F.when(v.isNull(), F.lit(STATUS_NULL))
         .when(F.length(v) == 0, F.lit(STATUS_EMPTY))
         .when(parsed.isNull(), F.lit(STATUS_MALFORMED))
-        .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(STATUS_NOT_OBJECT))
+        .when(decode_payload(v).isNull(), F.lit(STATUS_NOT_OBJECT))
     )
 
 
