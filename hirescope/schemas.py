@@ -88,15 +88,6 @@ ANALYSIS_POSTING = T.StructType(
     ]
 )
 
-# Rows produced by card extraction.
-CARD = T.StructType(
-    [
-        T.StructField("page_id", T.LongType(), True),
-        T.StructField("card_index", T.IntegerType(), True),
-    ]
-    + [T.StructField(name, T.StringType(), True) for name in POSTING_FIELDS]
-)
-
 # Table name -> declared schema, for the folder readers.
 TABLES = {
     "job_data": STORED_POSTING,

@@ -245,3 +245,10 @@ def test_decode_inverts_encode(spark, rows):
     df = spark.createDataFrame(rows, "job_title string, company_name string, address string, posted_time string, job_link string")
     back = df.select(encode_record().alias("value")).select(*decoded_fields("value"))
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in rows]
+
+
+def test_analysis_table_schema(spark, odd):
+    from hirescope.schemas import ANALYSIS_POSTING
+
+    got = A.prepare_analysis_postings(spark, odd).schema
+    assert [(f.name, f.dataType) for f in got.fields] == [(f.name, f.dataType) for f in ANALYSIS_POSTING.fields]
