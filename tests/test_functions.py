@@ -252,3 +252,19 @@ def test_analysis_table_schema(spark, odd):
 
     got = A.prepare_analysis_postings(spark, odd).schema
     assert [(f.name, f.dataType) for f in got.fields] == [(f.name, f.dataType) for f in ANALYSIS_POSTING.fields]
+
+
+def test_duplicate_groups_ignore_id_and_address(spark):
+    from hirescope.operators.cleaning import duplicate_groups, prepare_postings
+
+    # Made-up rows: a pair differing only in id and address, and a pair
+    # differing only in the link's tracking parameter.
+    rows = [
+        ("a", "T", "C", "X", "2025-01-01", "https://x/j?t=1", 1, date(2025, 1, 1)),
+        ("b", "T", "C", "Y", "2025-01-01", "https://x/j?t=1", 2, date(2025, 1, 1)),
+        ("c", "T", "C", "X", "2025-01-01", "https://x/j?t=2", 3, date(2025, 1, 1)),
+    ]
+    df = spark.createDataFrame(rows, STORED_POSTING)
+    groups = [tuple(r) for r in duplicate_groups(df).collect()]
+    assert groups == [("C", "https://x/j?t=1", "T", "2025-01-01", 2)]
+    assert sorted(r["id"] for r in prepare_postings(df).collect()) == ["a", "c"]
