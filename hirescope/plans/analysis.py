@@ -17,7 +17,7 @@ from ..functions.ids import content_id
 from ..functions.links import base_link, posting_key
 from ..functions.text import trim_blanks
 from ..operators import cleaning, reports
-from ..schemas import DEDUP_KEYS, STORED_POSTING
+from ..schemas import DEDUP_KEYS, POSTING_FIELDS, STORED_POSTING
 from ..sources.tables import read_table
 from ..sources.workspace import materialize, new_run_dir
 from .sql import ANALYSIS_ROWS_SQL, BASE_LINK_SQL, CATEGORY_SQL, POSTED_DATE_SQL
@@ -628,3 +628,11 @@ SELECT city, category, postings, postings / sum(postings) OVER (PARTITION BY cit
          {CATEGORY_SQL} AS category, count(*) AS postings
   FROM ({ANALYSIS_ROWS_SQL}) GROUP BY ALL)
 """
+
+
+ASSIGN_CONTENT_ID_SQL = """
+SELECT seq, concat_ws('-', d[1:8], d[9:12], d[13:16], d[17:20], d[21:32]) AS content_id
+FROM (SELECT seq, sha256(concat_ws('|', """ + ", ".join(
+    f"coalesce(CAST(length({f}) AS VARCHAR) || ':' || {f}, '~')" for f in POSTING_FIELDS
+) + """)) AS d FROM job_data)
+"""

@@ -17,6 +17,7 @@ from ..schemas import POSTING_FIELDS
 from ..sources.sinks import DEFAULT_TOPIC, write_messages
 from ..sources.tables import read_table
 from ..sources.workspace import new_run_dir
+from .sql import MESSAGE_PAYLOADS_SQL, PHRASE_REGEX_SQL, payload_field_sql
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -256,3 +257,34 @@ def append_postings(spark: SparkSession, records: DataFrame, target: str) -> Dat
     )
     rows.write.mode("append").parquet(target)
     return spark.read.parquet(target)
+
+
+DECODE_MESSAGES_SQL = f"""
+SELECT partition, "offset", {", ".join(f"{payload_field_sql(f)} AS {f}" for f in POSTING_FIELDS)}
+FROM ({MESSAGE_PAYLOADS_SQL})
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+SELECT partition, "offset", txt AS raw,
+       CASE WHEN value IS NULL THEN 'null' WHEN octet_length(value) = 0 THEN 'empty'
+            WHEN NOT is_json THEN 'malformed' ELSE 'not_object' END AS reason
+FROM ({MESSAGE_PAYLOADS_SQL}) WHERE NOT is_object
+"""
+
+RESOLVE_POSTED_DATES_SQL = f"""
+SELECT partition, "offset", phrase, as_of,
+  CASE unit
+    WHEN 'day' THEN CASE WHEN n <= as_of - DATE '0001-01-01' THEN as_of - CAST(n AS INTEGER) END
+    WHEN 'week' THEN CASE WHEN n * 7 <= as_of - DATE '0001-01-01' THEN as_of - CAST(n * 7 AS INTEGER) END
+    WHEN 'month' THEN CASE WHEN n <= (year(as_of) - 1) * 12 + month(as_of) - 1
+                           THEN CAST(as_of - to_months(CAST(n AS INTEGER)) AS DATE) END
+    WHEN 'year' THEN CASE WHEN n * 12 <= (year(as_of) - 1) * 12 + month(as_of) - 1
+                          THEN CAST(as_of - to_months(CAST(n * 12 AS INTEGER)) AS DATE) END
+  END AS posted_date
+FROM (
+  SELECT *, regexp_extract(phrase, {PHRASE_REGEX_SQL}, 2) AS unit,
+         least(TRY_CAST(regexp_extract(phrase, {PHRASE_REGEX_SQL}, 1) AS BIGINT), 10000000000000) AS n
+  FROM (SELECT partition, "offset", {payload_field_sql("posted_time")} AS phrase,
+               CAST(timezone('UTC', "timestamp") AS DATE) AS as_of
+        FROM ({MESSAGE_PAYLOADS_SQL})))
+"""

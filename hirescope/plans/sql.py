@@ -37,3 +37,19 @@ CATEGORY_SQL = """(CASE
 
 # The link without query string or fragment.
 BASE_LINK_SQL = "regexp_extract(job_link, '^[^?#]*', 0)"
+
+# Message payloads as text with their JSON status, one row per message.
+MESSAGE_PAYLOADS_SQL = """
+SELECT *, coalesce(json_valid(txt), false) AS is_json,
+       CASE WHEN coalesce(json_valid(txt), false) THEN json_type(txt) = 'OBJECT' ELSE false END AS is_object
+FROM (SELECT *, try(decode(value)) AS txt FROM job_messages)
+"""
+
+
+def payload_field_sql(field: str) -> str:
+    """One decoded posting field of a payload row."""
+    return f"CASE WHEN is_object THEN json_extract_string(txt, '$.\"{field}\"') END"
+
+
+# A relative phrase: ASCII digits, ASCII blanks, unit, optional s, blanks, ago.
+PHRASE_REGEX_SQL = "'^([0-9]+)[ \\t\\n\\r\\f\\x0B]*(day|week|month|year)s?[ \\t\\n\\r\\f\\x0B]*ago'"

@@ -61,3 +61,20 @@ def latest_posting_by_link(spark: SparkSession, root: str, target: str | None =
     return merged.select(
         "job_link", "id", "job_title", "company_name", "address", "posted_time", "seq", "as_of", "sightings"
     )
+
+
+LATEST_POSTING_BY_LINK_SQL = """
+SELECT job_link, id, job_title, company_name, address, posted_time, seq, as_of, sightings FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_link ORDER BY seq DESC) AS rn,
+         count(*) OVER (PARTITION BY job_link) AS sightings
+  FROM job_data WHERE job_link IS NOT NULL)
+WHERE rn = 1
+"""
+
+UPSERT_BY_CONTENT_ID_SQL = """
+SELECT job_title, company_name, address, posted_time, job_link, seq, as_of FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY job_title, company_name, address, posted_time, job_link ORDER BY seq DESC) AS rn
+  FROM job_data)
+WHERE rn = 1
+"""

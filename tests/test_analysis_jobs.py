@@ -16,6 +16,7 @@ CASES = [
     (A.drop_incomplete_postings, A.DROP_INCOMPLETE_POSTINGS_SQL),
     (A.deduplicate_postings, A.DEDUPLICATE_POSTINGS_SQL),
     (A.deduplicate_by_base_link, A.DEDUPLICATE_BY_BASE_LINK_SQL),
+    (A.assign_content_id, A.ASSIGN_CONTENT_ID_SQL),
     (A.posted_date_parts, A.POSTED_DATE_PARTS_SQL),
     (A.prepare_analysis_postings, A.PREPARE_ANALYSIS_POSTINGS_SQL),
     (A.table_shape, A.TABLE_SHAPE_SQL),

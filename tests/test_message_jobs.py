@@ -25,8 +25,11 @@ FIELDS = ("job_title", "company_name", "address", "posted_time", "job_link")
         (M.redelivered_messages, M.REDELIVERED_MESSAGES_SQL),
         (M.message_lateness_report, M.MESSAGE_LATENESS_REPORT_SQL),
         (M.partition_offset_check, M.PARTITION_OFFSET_CHECK_SQL),
+        (M.decode_messages, M.DECODE_MESSAGES_SQL),
+        (M.quarantine_bad_messages, M.QUARANTINE_BAD_MESSAGES_SQL),
+        (M.resolve_posted_dates, M.RESOLVE_POSTED_DATES_SQL),
     ],
-    ids=["redelivered", "lateness", "offsets"],
+    ids=["redelivered", "lateness", "offsets", "decode", "quarantine", "resolve"],
 )
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_message_job_matches_sql(spark, request, folder, job, sql):
