@@ -636,3 +636,34 @@ FROM (SELECT seq, sha256(concat_ws('|', """ + ", ".join(
     f"coalesce(CAST(length({f}) AS VARCHAR) || ':' || {f}, '~')" for f in POSTING_FIELDS
 ) + """)) AS d FROM job_data)
 """
+
+
+def repost_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    """Reposting habits per company: postings (base links) seen more than
+    once, and the median and largest number of days between consecutive
+    sightings of the same posting.
+
+    Gaps come from a window per (company, base link), which holds one
+    posting's sightings. The exact median keeps a count per distinct gap, not
+    the gaps themselves, and combines map-side, so a company with a large
+    share of the rows adds no memory pressure.
+    """
+    stored = stored_postings(spark, root).where(F.col("company_name").isNotNull() & F.col("job_link").isNotNull())
+    keyed = stored.select("company_name", base_link("job_link").alias("b"), "as_of", "seq")
+    order = Window.partitionBy("company_name", "b").orderBy("as_of", "seq")
+    gaps = keyed.withColumn("gap", F.datediff("as_of", F.lag("as_of").over(order))).where(F.col("gap").isNotNull())
+    return gaps.groupBy("company_name").agg(
+        F.count_distinct("b").alias("reseen_postings"),
+        F.median("gap").alias("median_gap_days"),
+        F.max("gap").alias("max_gap_days"),
+    )
+
+
+REPOST_GAP_DAYS_SQL = f"""
+SELECT company_name, count(DISTINCT b) AS reseen_postings, median(gap)::DOUBLE AS median_gap_days,
+       CAST(max(gap) AS INT) AS max_gap_days
+FROM (SELECT company_name, b, as_of - lag(as_of) OVER (PARTITION BY company_name, b ORDER BY as_of, seq) AS gap
+      FROM (SELECT company_name, {BASE_LINK_SQL} AS b, as_of, seq FROM job_data
+            WHERE company_name IS NOT NULL AND job_link IS NOT NULL))
+WHERE gap IS NOT NULL GROUP BY company_name
+"""

@@ -46,6 +46,7 @@ CASES = [
     (A.repost_intervals, A.REPOST_INTERVALS_SQL),
     (A.company_postings_by_month, A.COMPANY_POSTINGS_BY_MONTH_SQL),
     (A.category_share_by_city, A.CATEGORY_SHARE_BY_CITY_SQL),
+    (A.repost_gap_days, A.REPOST_GAP_DAYS_SQL),
 ]
 
 
