@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .tables import partition_values, table_exists
+
 DEFAULT_TOPIC = "job_data"
 
 
@@ -22,29 +24,16 @@ def append_rows(df: DataFrame, target: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(target)
 
 
-def _fs(spark: SparkSession, target: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def path_exists(spark: SparkSession, target: str) -> bool:
-    """Whether ``target`` exists on its file system."""
-    _, path, fs = _fs(spark, target)
-    return bool(fs.exists(path))
+    """Whether a table is stored at ``target``."""
+    return table_exists(spark, target)
 
 
 def complete_versions(spark: SparkSession, target: str) -> list[int]:
-    """Numbers of the fully written versions of a keyed table, ascending."""
-    jvm, path, fs = _fs(spark, target)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    """Numbers of the committed versions of a keyed table, ascending. A version
+    folder gains its files only when its write commits, so listed versions
+    are complete."""
+    return partition_values(spark, target, "version")
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:

@@ -9,6 +9,9 @@ columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,3 +90,42 @@ def ensure_table(
     where = f" LOCATION '{quoted}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {fmt}{where}")
     return spark.read.table(name)
+
+
+# Conditions Spark reports for a folder with no table in it.
+_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def table_files(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str] | None:
+    """The data files of the table stored at ``path`` (as Spark lists them for a
+    read), or None when nothing readable is stored there."""
+    try:
+        return spark.read.format(fmt).load(path).inputFiles()
+    except AnalysisException as err:
+        if (err.getCondition() or "") in _NO_TABLE:
+            return None
+        raise
+
+
+def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether a readable table is stored at ``path``."""
+    return table_files(spark, path, fmt) is not None
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The integer values of partition ``column`` present in the table at
+    ``path``, ascending (empty when there is no table)."""
+    pattern = re.compile(rf"/{re.escape(column)}=(-?\d+)/")
+    found = set()
+    for name in table_files(spark, path) or []:
+        match = pattern.search(name)
+        if match:
+            found.add(int(match.group(1)))
+    return sorted(found)
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one data file rather than a folder."""
+    files = table_files(spark, path) or []
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name and not files[0].endswith(f"/{name}/")
