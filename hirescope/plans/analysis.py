@@ -24,6 +24,7 @@ from .sql import ANALYSIS_ROWS_SQL, BASE_LINK_SQL, CATEGORY_SQL, POSTED_DATE_SQL
 
 
 def stored_postings(spark: SparkSession, root: str) -> DataFrame:
+    """The stored posting table of ``root``, checked against its schema."""
     return read_table(spark, root, "job_data")
 
 
