@@ -3,10 +3,8 @@ Python over the same rows as a brute-force check."""
 
 from __future__ import annotations
 
-import calendar
 import json
-import re
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
@@ -15,6 +13,7 @@ from hirescope.plans import messages as M
 from hirescope.sources.tables import table_path
 
 from .conftest import assert_same, duck
+from .helpers import resolve_phrase
 
 FIELDS = ("job_title", "company_name", "address", "posted_time", "job_link")
 
@@ -104,42 +103,6 @@ def test_quarantine_matches_python_json(spark, request, folder):
     assert got == want
 
 
-_PHRASE = re.compile(r"(\d+)\s*(minute|hour|day|week|month|year)s?\s*ago", re.ASCII)
-
-
-def _months_back(d: datetime, n: int):
-    total = d.year * 12 + d.month - 1 - n
-    year, month = divmod(total, 12)
-    if year < 1:
-        return None
-    day = min(d.day, calendar.monthrange(year, month + 1)[1])
-    return d.replace(year=year, month=month + 1, day=day)
-
-
-def _resolve(phrase, when: datetime, units=("day", "week", "month", "year")):
-    """Brute-force phrase resolution with Python's datetime."""
-    if phrase is None:
-        return None
-    m = _PHRASE.match(phrase)
-    if not m or m.group(2) not in units:
-        return None
-    n, unit = int(m.group(1)), m.group(2)
-    try:
-        if unit == "minute":
-            return when - timedelta(minutes=n)
-        if unit == "hour":
-            return when - timedelta(hours=n)
-        if unit == "day":
-            return when - timedelta(days=n)
-        if unit == "week":
-            return when - timedelta(weeks=n)
-        if unit == "month":
-            return _months_back(when, n)
-        return _months_back(when, 12 * n)
-    except OverflowError:
-        return None
-
-
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_resolve_posted_dates_matches_python(spark, request, folder):
     root = request.getfixturevalue(folder)
@@ -149,7 +112,7 @@ def test_resolve_posted_dates_matches_python(spark, request, folder):
         phrase = _text(obj.get("posted_time")) if obj else None
         day = ts.astimezone(timezone.utc).date()
         midnight = datetime(day.year, day.month, day.day)
-        resolved = _resolve(phrase, midnight)
+        resolved = resolve_phrase(phrase, midnight)
         assert got[(part, off)] == (day, resolved.date() if resolved else None), (phrase, day)
 
 
@@ -163,7 +126,7 @@ def test_resolve_phrases_with_hours_matches_python(spark, request, folder):
         obj = _decode(value)
         phrase = _text(obj.get("posted_time")) if obj else None
         when = ts.astimezone(timezone.utc).replace(tzinfo=None)
-        resolved = _resolve(phrase, when, units)
+        resolved = resolve_phrase(phrase, when, units)
         want = (resolved, resolved.date() if resolved else None)
         assert got[(part, off)] == want, (phrase, when)
 
