@@ -13,9 +13,7 @@ from hirescope.plans import messages as M
 from hirescope.sources.tables import table_path
 
 from .conftest import assert_same, duck
-from .helpers import resolve_phrase
-
-FIELDS = ("job_title", "company_name", "address", "posted_time", "job_link")
+from .helpers import FIELDS, decode, resolve_phrase, text
 
 
 @pytest.mark.parametrize(
@@ -47,17 +45,6 @@ def _envelopes(root):
     return duckdb.sql(f"SELECT partition, \"offset\", value, timestamp FROM read_parquet('{path}')").fetchall()
 
 
-def _decode(value):
-    """Plain-Python decoding of a payload: None for anything not a JSON object."""
-    if value is None or len(value) == 0:
-        return None
-    try:
-        obj = json.loads(bytes(value).decode("utf-8"))
-    except (UnicodeDecodeError, ValueError):
-        return None
-    return obj if isinstance(obj, dict) else None
-
-
 def _reason(value):
     if value is None:
         return "null"
@@ -70,24 +57,14 @@ def _reason(value):
     return None if isinstance(obj, dict) else "not_object"
 
 
-def _text(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
-
-
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_decode_matches_python_json(spark, request, folder):
     root = request.getfixturevalue(folder)
     got = {(r["partition"], r["offset"]): tuple(r[f] for f in FIELDS) for r in M.decode_messages(spark, root).collect()}
     want = {}
     for part, off, value, _ in _envelopes(root):
-        obj = _decode(value)
-        want[(part, off)] = tuple(_text(obj.get(f)) if obj else None for f in FIELDS)
+        obj = decode(value)
+        want[(part, off)] = tuple(text(obj.get(f)) if obj else None for f in FIELDS)
     assert got == want
 
 
@@ -108,8 +85,8 @@ def test_resolve_posted_dates_matches_python(spark, request, folder):
     root = request.getfixturevalue(folder)
     got = {(r["partition"], r["offset"]): (r["as_of"], r["posted_date"]) for r in M.resolve_posted_dates(spark, root).collect()}
     for part, off, value, ts in _envelopes(root):
-        obj = _decode(value)
-        phrase = _text(obj.get("posted_time")) if obj else None
+        obj = decode(value)
+        phrase = text(obj.get("posted_time")) if obj else None
         day = ts.astimezone(timezone.utc).date()
         midnight = datetime(day.year, day.month, day.day)
         resolved = resolve_phrase(phrase, midnight)
@@ -123,8 +100,8 @@ def test_resolve_phrases_with_hours_matches_python(spark, request, folder):
     got = {(r["partition"], r["offset"]): (r["posted_at"], r["posted_date"]) for r in rows}
     units = ("minute", "hour", "day", "week", "month", "year")
     for part, off, value, ts in _envelopes(root):
-        obj = _decode(value)
-        phrase = _text(obj.get("posted_time")) if obj else None
+        obj = decode(value)
+        phrase = text(obj.get("posted_time")) if obj else None
         when = ts.astimezone(timezone.utc).replace(tzinfo=None)
         resolved = resolve_phrase(phrase, when, units)
         want = (resolved, resolved.date() if resolved else None)
