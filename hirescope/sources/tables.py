@@ -82,13 +82,13 @@ def ensure_table(
     ``name`` may be ``namespace.table``. With ``location`` the table is
     external and adopts any data already stored there. Returns the table.
     """
-    parts = name.split(".")
+    parts = [f"`{part.replace('`', '``')}`" for part in name.split(".")]
     if len(parts) > 1:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(parts[:-1])}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     quoted = location.replace("\\", "\\\\").replace("'", "\\'") if location else None
     where = f" LOCATION '{quoted}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {fmt}{where}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {'.'.join(parts)} ({columns}) USING {fmt}{where}")
     return spark.read.table(name)
 
 
