@@ -299,9 +299,16 @@ FROM ({ANALYSIS_ROWS_SQL}) GROUP BY ALL
 """
 
 
-def postings_by_category(spark: SparkSession, root: str) -> DataFrame:
-    """Analysis rows per job field of the title."""
-    return reports.postings_by_category(_keys(spark, root))
+def postings_by_category(spark: SparkSession, root: str, rule_set: str | None = None) -> DataFrame:
+    """Analysis rows per job field of the title; with ``rule_set`` the fields
+    come from that rule set of the rule table (e.g. ``word``) instead of the
+    built-in rules."""
+    keys = _keys(spark, root)
+    if rule_set is None:
+        return reports.postings_by_category(keys)
+    label = classify_with_rule_table("job_title", read_table(spark, root, "title_rules"), rule_set)
+    per_title = reports.classified_counts(keys, category=label)
+    return per_title.groupBy("category").agg(F.sum("postings").cast("bigint").alias("postings"))
 
 
 POSTINGS_BY_CATEGORY_SQL = f"""

@@ -268,3 +268,10 @@ def test_duplicate_groups_ignore_id_and_address(spark):
     groups = [tuple(r) for r in duplicate_groups(df).collect()]
     assert groups == [("C", "https://x/j?t=1", "T", "2025-01-01", 2)]
     assert sorted(r["id"] for r in prepare_postings(df).collect()) == ["a", "c"]
+
+
+def test_category_report_with_a_rule_table_set(spark, sf001):
+    builtin = sorted(map(tuple, A.postings_by_category(spark, sf001).collect()))
+    assert sorted(map(tuple, A.postings_by_category(spark, sf001, rule_set="substring").collect())) == builtin
+    word = {r["category"]: r["postings"] for r in A.postings_by_category(spark, sf001, rule_set="word").collect()}
+    assert sum(word.values()) == sum(n for _, n in builtin)
