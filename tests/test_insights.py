@@ -190,3 +190,15 @@ def test_learn_title_fields_scores_other_titles(spark, sf001):
     others = {r["job_title"] for r in A.classify_titles(spark, sf001).collect() if r["category"] == "Other" and r["job_title"] is not None}
     assert {r["job_title"] for r in rows} == others
     assert all(0 < r["confidence"] <= 1 for r in rows)
+
+
+def test_components_converge_in_few_rounds_on_a_long_chain(spark, tmp_path):
+    from hirescope.operators.components import connected_components
+
+    # Made-up chain of 200 names, each sharing a group with the next; the
+    # smallest name sits in the middle of the chain.
+    names = [f"n{(i * 7919) % 1000:04d}" for i in range(200)]
+    edges = [(names[i], f"g{i}") for i in range(200)] + [(names[i + 1], f"g{i}") for i in range(199)]
+    df = spark.createDataFrame(edges, "node string, grp string")
+    got = connected_components(df, "node", "grp", str(tmp_path), max_rounds=20).collect()
+    assert {r["component"] for r in got} == {min(names)} and len(got) == 200
