@@ -91,9 +91,15 @@ def quarantine_bad_messages(
 
 
 def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Payloads delivered more than once: first delivery, copies, last time."""
+    """Payloads delivered more than once: first delivery, copies, last time.
+
+    Payloads are grouped by their SHA-256 digest and length rather than by
+    their bytes, so the shuffle carries 40 bytes per payload instead of the
+    whole message (no SHA-256 collision is known).
+    """
     msgs = messages(spark, root).where(F.col("value").isNotNull())
-    grouped = msgs.groupBy("value").agg(
+    digest = F.unhex(F.sha2(F.col("value"), 256))
+    grouped = msgs.groupBy(digest.alias("digest"), F.length("value").alias("size")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct(*ARRIVAL_ORDER)).alias("first"),
         F.max("timestamp").alias("last_timestamp"),
