@@ -37,7 +37,7 @@ def fit_title_model(
     title: str = "job_title",
     label: str = "category",
     weight: str | None = None,
-    max_iter: int = 50,
+    max_iter: int = 20,
 ) -> TitleModel:
     """Fit on ``(title, label[, weight])`` rows."""
     indexer = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip").fit(labelled)
