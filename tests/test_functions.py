@@ -275,3 +275,28 @@ def test_category_report_with_a_rule_table_set(spark, sf001):
     assert sorted(map(tuple, A.postings_by_category(spark, sf001, rule_set="substring").collect())) == builtin
     word = {r["category"]: r["postings"] for r in A.postings_by_category(spark, sf001, rule_set="word").collect()}
     assert sum(word.values()) == sum(n for _, n in builtin)
+
+
+phrases = st.builds(
+    lambda n, gap1, unit, plural, gap2, tail: f"{n}{gap1}{unit}{plural}{gap2}ago{tail}",
+    st.one_of(st.integers(0, 40), st.integers(0, 10**7), st.integers(0, 10**25)),
+    st.sampled_from(["", " ", "  ", "\t", " "]),
+    st.sampled_from(["day", "week", "month", "year", "hour", "Day"]),
+    st.sampled_from(["", "s"]),
+    st.sampled_from(["", " ", "\n"]),
+    st.sampled_from(["", " (edited)", "!"]),
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(phrases, st.dates(min_value=date(1, 1, 1), max_value=date(9999, 12, 31))), min_size=1, max_size=40))
+def test_relative_dates_match_python_calendar(spark, rows):
+    from .helpers import resolve_phrase
+
+    df = spark.createDataFrame(rows, "p string, a date")
+    got = [r[0] for r in df.select(resolve_relative_date("p", "a")).collect()]
+    want = []
+    for phrase, as_of in rows:
+        resolved = resolve_phrase(phrase, datetime(as_of.year, as_of.month, as_of.day))
+        want.append(resolved.date() if resolved else None)
+    assert got == want
