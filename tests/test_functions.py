@@ -300,3 +300,54 @@ def test_relative_dates_match_python_calendar(spark, rows):
         resolved = resolve_phrase(phrase, datetime(as_of.year, as_of.month, as_of.day))
         want.append(resolved.date() if resolved else None)
     assert got == want
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(
+    st.builds(lambda n, unit, s: f"{n} {unit}{s} ago", st.integers(0, 10**6),
+              st.sampled_from(["minute", "hour", "day", "week", "month", "year"]), st.sampled_from(["", "s"])),
+    st.datetimes(min_value=datetime(1, 1, 1), max_value=datetime(9999, 12, 31)),
+), min_size=1, max_size=30))
+def test_relative_times_match_python(spark, rows):
+    from datetime import timezone
+
+    from hirescope.functions.dates import resolve_relative_time
+
+    from .helpers import resolve_phrase
+
+    units = ("minute", "hour", "day", "week", "month", "year")
+    data = [(p, t.replace(microsecond=0, tzinfo=timezone.utc)) for p, t in rows]
+    df = spark.createDataFrame(data, "p string, t timestamp")
+    got = [r[0] for r in df.select(resolve_relative_time("p", "t")).collect()]
+    want = [resolve_phrase(p, t.replace(tzinfo=None), units) for p, t in data]
+    assert got == want
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="ab/?#:.é ", max_size=12)), min_size=1, max_size=30))
+def test_base_link_matches_python(spark, links):
+    from .helpers import base_link as python_base_link
+
+    df = spark.createDataFrame([(v,) for v in links], "v string")
+    assert [r[0] for r in df.select(base_link("v")).collect()] == [python_base_link(v) for v in links]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(
+    st.dates(min_value=date(1, 1, 1)).map(lambda d: d.isoformat()),
+    st.from_regex(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", fullmatch=True),
+    st.text(alphabet="0123456789- ", max_size=11),
+), min_size=1, max_size=30))
+def test_posted_date_matches_python(spark, texts):
+    import re as regex
+
+    def python_date(text):
+        if not regex.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+            return None
+        try:
+            return date.fromisoformat(text)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(posted_date("t")).collect()] == [python_date(t) for t in texts]
