@@ -351,3 +351,28 @@ def test_posted_date_matches_python(spark, texts):
 
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(posted_date("t")).collect()] == [python_date(t) for t in texts]
+
+
+words_in_rules = ["ai", "Machine Learning", "DATA", "software", "Developer", "full stack", "Full-Stack", "backend",
+                  "Cloud", "devops", "database", "SQL", "network", "System", "admin", "android", "iOS", "mobile",
+                  "product", "business", "intern", "Fresher", "associate", "Engineer", "Lead", "Ärzt", "ı", "K"]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.lists(st.sampled_from(words_in_rules), max_size=4).map(" ".join),
+                          st.text(max_size=10)), min_size=1, max_size=40))
+def test_title_rules_match_python_regex(spark, titles):
+    import re as regex
+
+    from hirescope.functions.classify import SUBSTRING_RULES
+
+    def python_label(title):
+        if title is None:
+            return "Other"
+        for pattern, label in SUBSTRING_RULES:
+            if regex.search(pattern, title, regex.IGNORECASE | regex.ASCII):
+                return label
+        return "Other"
+
+    df = spark.createDataFrame([(t,) for t in titles], "t string")
+    assert [r[0] for r in df.select(classify_title("t")).collect()] == [python_label(t) for t in titles]
