@@ -4,7 +4,9 @@ Plain Parquet has no MERGE, so a keyed table is kept as numbered versions
 (``<target>/version=N``). A merge reads the newest complete version, combines
 it with the updates in one distributed aggregation and writes version N+1;
 readers always take the newest complete version. A failed merge leaves the
-previous version intact, and re-running one is safe.
+previous version intact (files appear only when the write commits), and
+re-running one is safe. Merges into one table must run one at a time: two
+concurrent merges would both write the same next version.
 """
 
 from __future__ import annotations
