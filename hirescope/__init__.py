@@ -20,4 +20,13 @@ Every function takes the caller's ``SparkSession`` or DataFrames, returns a
 lazy DataFrame and never collects data to the driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few steps that run Python on executors (page parsing, Unicode helpers)
+# are pickled with their code, so workers need no installed copy of this
+# package; shipping it with --py-files works as well.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
