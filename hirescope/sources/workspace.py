@@ -20,7 +20,10 @@ def work_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
+    try:
+        checkpoint = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext handle (Spark Connect)
+        checkpoint = None
     if checkpoint:
         return checkpoint.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
