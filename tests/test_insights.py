@@ -202,3 +202,25 @@ def test_components_converge_in_few_rounds_on_a_long_chain(spark, tmp_path):
     df = spark.createDataFrame(edges, "node string, grp string")
     got = connected_components(df, "node", "grp", str(tmp_path), max_rounds=20).collect()
     assert {r["component"] for r in got} == {min(names)} and len(got) == 200
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.9])
+def test_similarity_join_other_thresholds(spark, sf001, threshold, tmp_path):
+    from fractions import Fraction
+
+    from hirescope.functions.text import words_of
+    from hirescope.operators.similarity import similar_text_pairs
+
+    titles = sorted({t for t in _stored(sf001)["job_title"] if isinstance(t, str)})
+    sets = {t: frozenset(title_words(t)) for t in titles if title_words(t)}
+    names = sorted(sets)
+    t = Fraction(threshold).limit_denominator(10_000)
+    want = set()
+    for i, a in enumerate(names):
+        for b in names[i + 1 :]:
+            inter = len(sets[a] & sets[b])
+            if inter * t.denominator >= (len(sets[a]) + len(sets[b]) - inter) * t.numerator:
+                want.add((a, b))
+    df = spark.createDataFrame([(x,) for x in titles], "text string").withColumn("words", words_of("text"))
+    got = {(r["text_a"], r["text_b"]) for r in similar_text_pairs(df, threshold=threshold, work_dir=str(tmp_path)).collect()}
+    assert got == want
