@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--mode", default="errorifexists", help="save mode for --output")
     parser.add_argument("--show", type=int, default=20, help="rows to show when there is no --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -50,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.root:
         parser.error(f"unknown job {args.job!r} or missing ROOT; see --list")
-    spark = SparkSession.builder.appName(f"hirescope {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"hirescope {args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     result = available[args.job](spark, args.root)
     if args.output:
         result.write.format(args.format).mode(args.mode).save(args.output)
