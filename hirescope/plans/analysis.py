@@ -651,18 +651,25 @@ def repost_gap_days(spark: SparkSession, root: str) -> DataFrame:
     once, and the median and largest number of days between consecutive
     sightings of the same posting.
 
-    Gaps come from a window per (company, base link), which holds one
-    posting's sightings. The exact median keeps a count per distinct gap, not
-    the gaps themselves, and combines map-side, so a company with a large
-    share of the rows adds no memory pressure.
+    Sightings are first counted per (company, posting, day), combining
+    map-side, so a posting seen very often still reaches the window as one row
+    per distinct day. Consecutive days give the day gaps; the other sightings
+    of a day add gaps of 0, entered as a frequency into the exact median
+    (which keeps a count per distinct gap, not the gaps themselves).
     """
     stored = stored_postings(spark, root).where(F.col("company_name").isNotNull() & F.col("job_link").isNotNull())
-    keyed = stored.select("company_name", base_link("job_link").alias("b"), "as_of", "seq")
-    order = Window.partitionBy("company_name", "b").orderBy("as_of", "seq")
-    gaps = keyed.withColumn("gap", F.datediff("as_of", F.lag("as_of").over(order))).where(F.col("gap").isNotNull())
+    daily = stored.groupBy("company_name", base_link("job_link").alias("b"), "as_of").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    order = Window.partitionBy("company_name", "b").orderBy("as_of")
+    day_gaps = daily.select(
+        "company_name", "b", F.datediff("as_of", F.lag("as_of").over(order)).alias("gap"), F.lit(1).alias("freq")
+    ).where(F.col("gap").isNotNull())
+    same_day = daily.where(F.col("n") > 1).select("company_name", "b", F.lit(0).alias("gap"), (F.col("n") - 1).alias("freq"))
+    gaps = day_gaps.unionByName(same_day)
     return gaps.groupBy("company_name").agg(
         F.count_distinct("b").alias("reseen_postings"),
-        F.median("gap").alias("median_gap_days"),
+        F.percentile("gap", 0.5, F.col("freq")).alias("median_gap_days"),
         F.max("gap").alias("max_gap_days"),
     )
 
