@@ -8,7 +8,7 @@ are idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import POSTING_FIELDS
@@ -47,7 +47,7 @@ def random_id() -> Column:
     return F.expr("uuid()")
 
 
-def with_id(df, mode: str = "content", column: str = "id"):
+def with_id(df: DataFrame, mode: str = "content", column: str = "id") -> DataFrame:
     """Add an id column: ``content`` (stable across replays) or ``random``."""
     if mode == "content":
         return df.withColumn(column, content_id())
