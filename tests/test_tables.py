@@ -99,3 +99,33 @@ def test_stream_into_a_catalog_table(spark, sf0001, tmp_path):
     write_table_stream(stream, "stream_space.decoded", str(tmp_path / "ck"), fmt="table", bounded=True)
     n = spark.read.parquet(table_path(sf0001, "job_messages")).count()
     assert spark.read.table("stream_space.decoded").count() == n
+
+
+def test_work_area_falls_back_to_the_warehouse(spark):
+    from hirescope.sources.workspace import new_run_dir, work_root
+
+    class _Conf:
+        def __init__(self, values):
+            self.values = values
+
+        def get(self, key, default=None):
+            return self.values.get(key, default)
+
+    class _Context:
+        def __init__(self, checkpoint):
+            self.checkpoint = checkpoint
+
+        def getCheckpointDir(self):
+            return self.checkpoint
+
+    class _Session:
+        def __init__(self, values, checkpoint=None):
+            self.conf = _Conf(values)
+            self.sparkContext = _Context(checkpoint)
+
+    assert work_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert work_root(_Session({"spark.checkpoint.dir": "s3://shared/ck/"})) == "s3://shared/ck"
+    assert work_root(_Session({"spark.sql.warehouse.dir": "hdfs:///wh"}, checkpoint="hdfs:///ck/abc")) == "hdfs:///ck/abc"
+    assert work_root(_Session({"spark.sql.warehouse.dir": "hdfs:///wh/"})) == "hdfs:///wh"
+    first, second = new_run_dir(spark, "x"), new_run_dir(spark, "x")
+    assert first != second and first.startswith(work_root(spark) + "/hirescope/x-")
