@@ -32,6 +32,28 @@ def jobs() -> dict:
     return found
 
 
+def job_params(fn, pairs: list[str]) -> dict:
+    """``NAME=VALUE`` pairs as keyword arguments, typed like the parameter's
+    default (int, float, bool or text)."""
+    signature = inspect.signature(fn)
+    params = {}
+    for pair in pairs:
+        name, _, text = pair.partition("=")
+        if name not in signature.parameters or name in ("spark", "root"):
+            raise SystemExit(f"unknown parameter {name!r} for {fn.__name__}")
+        default = signature.parameters[name].default
+        if isinstance(default, bool):
+            value = text.lower() in ("1", "true", "yes")
+        elif isinstance(default, int):
+            value = int(text)
+        elif isinstance(default, float):
+            value = float(text)
+        else:
+            value = text
+        params[name] = value
+    return params
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="hirescope", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
@@ -42,6 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show when there is no --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
+    parser.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="a job parameter such as k=50 or rule_set=word (repeatable)",
+    )
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -53,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing ROOT; see --list")
     builder = SparkSession.builder.appName(f"hirescope {args.job}")
     spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
-    result = available[args.job](spark, args.root)
+    result = available[args.job](spark, args.root, **job_params(available[args.job], args.param))
     if args.output:
         result.write.format(args.format).mode(args.mode).save(args.output)
     else:

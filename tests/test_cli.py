@@ -28,3 +28,13 @@ def test_suggested_conf_scales_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == 100_000
     assert big["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_job_parameters(spark, sf001, tmp_path):
+    from hirescope.__main__ import job_params
+
+    assert job_params(A.top_companies, ["k=5"]) == {"k": 5}
+    assert job_params(A.postings_by_category, ["rule_set=word"]) == {"rule_set": "word"}
+    out = str(tmp_path / "top5")
+    assert main(["top_companies", sf001, "--output", out, "--param", "k=5"]) == 0
+    assert spark.read.parquet(out).count() == 5
