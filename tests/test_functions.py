@@ -376,3 +376,32 @@ def test_title_rules_match_python_regex(spark, titles):
 
     df = spark.createDataFrame([(t,) for t in titles], "t string")
     assert [r[0] for r in df.select(classify_title("t")).collect()] == [python_label(t) for t in titles]
+
+
+cell = st.one_of(st.none(), st.sampled_from(["", "a", "A", "a ", "2025-02-28", "2025-02-30", "1 week ago"]))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(cell, cell, cell, cell, cell, st.booleans()), min_size=1, max_size=40))
+def test_prepare_postings_matches_python(spark, rows):
+    from hirescope.operators.cleaning import prepare_postings
+
+    # Made-up stored rows: seq is the position, every second id may be NULL.
+    data = [(None if (no_id and i % 2) else f"id{i}", t, c, a, p, l, i, date(2025, 3, 1))
+            for i, (t, c, a, p, l, no_id) in enumerate(rows)]
+    got = sorted(tuple(r) for r in prepare_postings(spark.createDataFrame(data, STORED_POSTING)).collect())
+    best = {}
+    for row in data:
+        if any(v is None for v in row[:6]):
+            continue
+        key = (row[2], row[5], row[1], row[4])
+        if key not in best or row[6] < best[key][6]:
+            best[key] = row
+    want = []
+    for row in best.values():
+        try:
+            d = date.fromisoformat(row[4]) if len(row[4]) == 10 else None
+        except ValueError:
+            d = None
+        want.append((row[0], row[2], row[1], d and d.year, d and d.month, d and d.day))
+    assert got == sorted(want)
