@@ -444,3 +444,27 @@ def test_validation_matches_python_rules(spark, rows):
     got = {r["id"]: r["reasons"] for r in failing.collect()}
     want = {f"id{i}": python_reasons(*row) for i, row in enumerate(rows) if python_reasons(*row)}
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(
+    st.one_of(st.none(), st.sampled_from(["T", "U"])),
+    st.one_of(st.none(), st.sampled_from(["C"])),
+    st.one_of(st.none(), st.sampled_from(["https://x/j?a=1", "https://x/j?a=2", "https://x/j#f", "https://x/k", "?q"])),
+), min_size=1, max_size=30))
+def test_dedup_by_base_link_matches_python(spark, rows):
+    import tempfile
+
+    from .helpers import base_link as python_base_link
+
+    # Made-up stored rows written as a table folder for the job to read.
+    root = tempfile.mkdtemp(prefix="hirescope-dedup-")
+    data = [(f"id{i}", t, c, "A", "2025-03-01", link, i, date(2025, 3, 1)) for i, (t, c, link) in enumerate(rows)]
+    spark.createDataFrame(data, STORED_POSTING).write.parquet(f"{root}/job_data.parquet")
+    got = {r["id"]: r["sightings"] for r in A.deduplicate_by_base_link(spark, root).collect()}
+    groups = {}
+    for row in data:
+        key = ("L", python_base_link(row[5])) if row[5] is not None else ("C", row[1], row[2], row[3], row[4])
+        first, count = groups.get(key, (row, 0))
+        groups[key] = (row if row[6] < first[6] else first, count + 1)
+    assert got == {first[0]: count for first, count in groups.values()}
