@@ -253,3 +253,33 @@ def test_similarity_join_on_generated_titles(spark, titles, threshold):
     df = spark.createDataFrame([(x,) for x in titles], "text string").withColumn("words", words_of("text"))
     pairs = similar_text_pairs(df, threshold=threshold, work_dir=tempfile.mkdtemp(prefix="hirescope-sim-"))
     assert {(r["text_a"], r["text_b"]) for r in pairs.collect()} == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 14)), min_size=1, max_size=60), st.sampled_from([1, 8]))
+def test_components_on_generated_graphs(spark, edges, propagation_rounds):
+    import tempfile
+
+    from hirescope.operators.components import connected_components
+
+    names = [(f"n{a:02d}", f"g{b:02d}") for a, b in edges]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for name, grp in names:
+        ra, rb = find(name), find(grp)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {}
+    for name, _ in names:
+        members = [m for m, _ in names if find(m) == find(name)]
+        want[name] = min(members)
+    df = spark.createDataFrame(names, "node string, grp string")
+    got = connected_components(df, "node", "grp", tempfile.mkdtemp(prefix="hirescope-cc-"),
+                               propagation_rounds=propagation_rounds).collect()
+    assert {r["node"]: r["component"] for r in got} == want
