@@ -468,3 +468,15 @@ def test_dedup_by_base_link_matches_python(spark, rows):
         first, count = groups.get(key, (row, 0))
         groups[key] = (row if row[6] < first[6] else first, count + 1)
     assert got == {first[0]: count for first, count in groups.values()}
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.dictionaries(st.text(alphabet="abAB é", min_size=1, max_size=4), st.integers(1, 5), min_size=1, max_size=30),
+       st.integers(1, 25))
+def test_top_k_orders_ties_by_code_point(spark, counts, k):
+    from hirescope.operators.reports import top_k
+
+    df = spark.createDataFrame(list(counts.items()), "company_name string, postings long")
+    got = [(r["rank"], r["company_name"], r["postings"]) for r in top_k(df, k).orderBy("rank").collect()]
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+    assert got == [(i + 1, n, c) for i, (n, c) in enumerate(ranked)]
