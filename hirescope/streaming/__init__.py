@@ -1 +1,29 @@
-"""Structured Streaming jobs over the posting topic."""
+"""Structured Streaming over the posting topic (see :mod:`hirescope.streaming.ingest`)."""
+
+from .ingest import (
+    compact_change_log,
+    dedup_stream_by_link,
+    ingest_message_stream,
+    read_change_log,
+    read_message_stream,
+    stream_category_counts,
+    stream_dedup_by_base_link,
+    stream_dedup_within_watermark,
+    stream_messages_per_day,
+    stream_windowed_counts,
+    write_table_stream,
+)
+
+__all__ = [
+    "compact_change_log",
+    "dedup_stream_by_link",
+    "ingest_message_stream",
+    "read_change_log",
+    "read_message_stream",
+    "stream_category_counts",
+    "stream_dedup_by_base_link",
+    "stream_dedup_within_watermark",
+    "stream_messages_per_day",
+    "stream_windowed_counts",
+    "write_table_stream",
+]
