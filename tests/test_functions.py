@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -308,6 +308,7 @@ def test_relative_dates_match_python_calendar(spark, rows):
               st.sampled_from(["minute", "hour", "day", "week", "month", "year"]), st.sampled_from(["", "s"])),
     st.datetimes(min_value=datetime(1, 1, 1), max_value=datetime(9999, 12, 31)),
 ), min_size=1, max_size=30))
+@example(rows=[("0 minute ago", datetime(1, 1, 1)), ("1 minute ago", datetime(1, 1, 1, 0, 1)), ("1 day ago", datetime(1, 1, 1))])
 def test_relative_times_match_python(spark, rows):
     from datetime import timezone
 
@@ -318,8 +319,17 @@ def test_relative_times_match_python(spark, rows):
     units = ("minute", "hour", "day", "week", "month", "year")
     data = [(p, t.replace(microsecond=0, tzinfo=timezone.utc)) for p, t in rows]
     df = spark.createDataFrame(data, "p string, t timestamp")
-    got = [r[0] for r in df.select(resolve_relative_time("p", "t")).collect()]
-    want = [resolve_phrase(p, t.replace(tzinfo=None), units) for p, t in data]
+    # Compared as UTC text formatted by Spark: PySpark cannot turn instants at
+    # the very start of year 1 back into Python datetimes, Spark itself can.
+    text = F.date_format(resolve_relative_time("p", "t"), "yyyy-MM-dd HH:mm:ss")
+    got = [r[0] for r in df.select(text).collect()]
+
+    def formatted(d):
+        return None if d is None else (
+            f"{d.year:04d}-{d.month:02d}-{d.day:02d} {d.hour:02d}:{d.minute:02d}:{d.second:02d}"
+        )
+
+    want = [formatted(resolve_phrase(p, t.replace(tzinfo=None), units)) for p, t in data]
     assert got == want
 
 
