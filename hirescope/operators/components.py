@@ -1,17 +1,8 @@
-"""Connected components of a bipartite graph with the Large-Star / Small-Star
-algorithm (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected
-Components in MapReduce and Beyond", SoCC 2014).
+"""Connected components with the Large-Star / Small-Star algorithm (Kiveris,
+Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
+MapReduce and Beyond", SoCC 2014).
 
-Nodes (e.g. company names) and groups (e.g. posting links) are both vertices
-of one undirected graph; an edge joins a node to each of its groups. Vertex
-ids carry a prefix so that every node sorts before every group, which makes
-the smallest vertex of a component its smallest node.
-
-Shallow components are first settled by a few rounds of min-label
-propagation (cheap rounds, one per hop of the component's diameter); when a
-component is deep, such as a long chain, Large-Star / Small-Star takes over.
-Each of its rounds applies two steps to the edge list, written as (smaller,
-larger):
+Each round applies two steps to the edge list, written as (smaller, larger):
 
 * large-star: every vertex ``u`` links each larger neighbour to the smallest
   vertex of its neighbourhood (``u`` included);
@@ -19,13 +10,12 @@ larger):
   the smallest of those smaller neighbours.
 
 Both steps keep the components and only emit as many edges as there were
-neighbours, so a group with a very large number of nodes never produces
-pairs among them. The edge list converges to one star per component, centred
-on its smallest vertex, in O(log^2 n) rounds (a chain of n nodes needs about
-log n rounds rather than n); the loop stops as soon as the edges form such a
-star forest, checked with one aggregation. Edges are written to the work area each round,
-so lineage stays one round long and a lost executor recomputes one round
-only.
+neighbours, so a vertex with a very large neighbourhood never produces pairs
+of its neighbours. The edges converge to one star per component, centred on
+its smallest vertex, in O(log^2 n) rounds; the loop runs until a round changes
+nothing. Edges are written to the work area each round, so lineage stays one
+round long. The smallest neighbour per vertex is written before it is joined
+back: adaptive execution can then split the join at a hot vertex.
 """
 
 from __future__ import annotations
@@ -38,14 +28,9 @@ from ..sources.workspace import materialize
 _NODE, _GROUP = "0", "1"
 
 
-class NotConverged(RuntimeError):
-    """The edge list had not reached one star per component after the allowed
-    number of rounds."""
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, path: str) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), path)
     return (
         both.where(F.col("v") > F.col("u"))
         .join(smallest, "u")
@@ -54,93 +39,53 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("v").agg(F.min("u").alias("m"))
-    joined = edges.join(smallest, "v")
-    leaves = joined.where(F.col("u") != F.col("m")).select(F.col("m").alias("u"), F.col("u").alias("v"))
-    centre = joined.select(F.col("m").alias("u"), F.col("v"))
-    return leaves.unionByName(centre).distinct()
+def _small_star(edges: DataFrame, path: str) -> DataFrame:
+    smallest = materialize(edges.groupBy("v").agg(F.min("u").alias("m")), path)
+    # Each edge (u, v) gives (m, u) and (m, v); the second is the same for all u.
+    return (
+        edges.join(smallest, "v")
+        .select(F.col("m").alias("u"), F.explode(F.array("u", "v")).alias("v"))
+        .where(F.col("u") != F.col("v"))
+        .distinct()
+    )
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge joins a centre to a leaf: no vertex is both a
-    centre (smaller end) and a leaf (larger end), and no leaf has two centres.
-    Each centre is then the smallest vertex of its component."""
-    ends = edges.select(F.col("v").alias("x"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
-        edges.select(F.col("u").alias("x"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
-    )
-    per_vertex = ends.groupBy("x").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
-    broken = per_vertex.where((F.col("leaf") > 1) | ((F.col("leaf") == 1) & (F.col("centre") == 1)))
-    return broken.limit(1).count() == 0
-
-
-def _propagate_labels(links: DataFrame, work_dir: str, rounds: int) -> DataFrame | None:
-    """Min-label propagation over (node, grp) links for up to ``rounds`` rounds:
-    each round every group takes the smallest label of its nodes and every
-    node the smallest label of its groups. Returns the labels when they stop
-    changing, None when they are still changing (a long chain)."""
-    labels = materialize(links.select("node").distinct().withColumn("label", F.col("node")), f"{work_dir}/labels-0")
-    for round_no in range(1, rounds + 1):
-        group_label = links.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        offered = links.join(group_label, "grp").groupBy("node").agg(F.min("glabel").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        updated = materialize(updated, f"{work_dir}/labels-{round_no}")
-        if updated.where("changed").limit(1).count() == 0:
-            return updated.select("node", F.col("label").alias("component"))
-        labels = updated.select("node", "label")
-    return None
-
-
-def connected_components(
-    edges: DataFrame,
-    node: str,
-    group: str,
-    work_dir: str,
-    max_rounds: int = 100,
-    propagation_rounds: int = 8,
-) -> DataFrame:
-    """``(node, component)`` for every node of ``edges``; the component is its
-    smallest node (code point order).
-
-    Shallow components, the usual case for names sharing links, settle in a
-    few rounds of min-label propagation, each two joins and two aggregations.
-    When labels still change after ``propagation_rounds`` (a long chain), the
-    Large-Star / Small-Star rounds take over, bounded by O(log^2 n).
-    """
-    links = materialize(
-        edges.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct(), f"{work_dir}/links"
-    )
-    settled = _propagate_labels(links, f"{work_dir}/propagation", propagation_rounds)
-    if settled is not None:
-        return settled.select(F.col("node").alias(node), "component")
-    return _star_components(links, f"{work_dir}/stars", max_rounds).select(
-        F.col("node").alias(node), "component"
-    )
+def _state(edges: DataFrame) -> tuple:
+    """A summary that differs between different edge lists."""
+    key = F.xxhash64("u", "v").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(key), F.sum(key % 1_000_003)).first())
+
 
+def components(edges: DataFrame, work_dir: str) -> DataFrame:
+    """``(vertex, component)`` for every vertex of ``edges (u, v)``.
 
-def _star_components(links: DataFrame, work_dir: str, max_rounds: int) -> DataFrame:
-    """Large-Star / Small-Star over (node, grp) links: ``(node, component)``."""
-    node, group = "node", "grp"
-    pairs = links.select(
+    ``u`` and ``v`` share one orderable type; the component is its smallest
+    vertex. Edges with a NULL end are ignored, repeated edges and loops do no
+    harm.
+    """
+    known = edges.where(F.col("u").isNotNull() & F.col("v").isNotNull())
+    ordered = known.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    all_edges = materialize(ordered, f"{work_dir}/edges-0")
+    current, state, round_no = all_edges.where(F.col("u") != F.col("v")), None, 0
+    while (now := _state(current)) != state:
+        state, round_no = now, round_no + 1
+        large = materialize(_large_star(current, f"{work_dir}/large-min-{round_no}"), f"{work_dir}/large-{round_no}")
+        current = materialize(_small_star(large, f"{work_dir}/small-min-{round_no}"), f"{work_dir}/edges-{round_no}")
+    centres = current.select(F.col("u").alias("vertex"), F.col("u").alias("component")).distinct()
+    alone = all_edges.where(F.col("u") == F.col("v")).select(F.col("u").alias("vertex"), F.col("u").alias("component"))
+    members = current.select(F.col("v").alias("vertex"), F.col("u").alias("component"))
+    return members.unionByName(centres).unionByName(alone.join(members, "vertex", "left_anti")).distinct()
+
+
+def connected_components(edges: DataFrame, node: str, group: str, work_dir: str) -> DataFrame:
+    """``(node, component)`` for nodes that share groups (names on one link, say).
+
+    The component is its smallest node in code point order. Vertices carry a
+    prefix that sorts nodes before groups, so a component's smallest vertex is
+    a node.
+    """
+    pairs = edges.where(F.col(node).isNotNull() & F.col(group).isNotNull()).select(
         F.concat(F.lit(_NODE), F.col(node)).alias("u"), F.concat(F.lit(_GROUP), F.col(group)).alias("v")
-    ).distinct()
-    current = materialize(pairs, f"{work_dir}/edges-0")
-    for round_no in range(1, max_rounds + 1):
-        if _is_star_forest(current):
-            break
-        current = materialize(_small_star(_large_star(current)), f"{work_dir}/edges-{round_no}")
-    else:
-        if not _is_star_forest(current):
-            raise NotConverged(f"components still changing after {max_rounds} rounds")
-    # Every edge now joins a component's centre (its smallest vertex) to a member.
-    members = current.select(F.col("v").alias("vertex"), F.col("u").alias("centre")).unionByName(
-        current.select(F.col("u").alias("vertex"), F.col("u").alias("centre"))
-    )
-    names = members.where(F.col("vertex").startswith(_NODE)).groupBy("vertex").agg(F.min("centre").alias("centre"))
-    return names.select(
-        F.expr("substring(vertex, 2)").alias(node), F.expr("substring(centre, 2)").alias("component")
     )
+    found = components(pairs, work_dir).where(F.col("vertex").startswith(_NODE))
+    return found.select(F.expr("substring(vertex, 2)").alias(node), F.expr("substring(component, 2)").alias("component"))

@@ -202,7 +202,7 @@ def test_components_converge_in_few_rounds_on_a_long_chain(spark, tmp_path):
     names = [f"n{(i * 7919) % 1000:04d}" for i in range(200)]
     edges = [(names[i], f"g{i}") for i in range(200)] + [(names[i + 1], f"g{i}") for i in range(199)]
     df = spark.createDataFrame(edges, "node string, grp string")
-    got = connected_components(df, "node", "grp", str(tmp_path), max_rounds=20).collect()
+    got = connected_components(df, "node", "grp", str(tmp_path)).collect()
     assert {r["component"] for r in got} == {min(names)} and len(got) == 200
 
 
@@ -256,8 +256,8 @@ def test_similarity_join_on_generated_titles(spark, titles, threshold):
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 14)), min_size=1, max_size=60), st.sampled_from([1, 8]))
-def test_components_on_generated_graphs(spark, edges, propagation_rounds):
+@given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 14)), min_size=1, max_size=60))
+def test_components_on_generated_graphs(spark, edges):
     import tempfile
 
     from hirescope.operators.components import connected_components
@@ -280,6 +280,5 @@ def test_components_on_generated_graphs(spark, edges, propagation_rounds):
         members = [m for m, _ in names if find(m) == find(name)]
         want[name] = min(members)
     df = spark.createDataFrame(names, "node string, grp string")
-    got = connected_components(df, "node", "grp", tempfile.mkdtemp(prefix="hirescope-cc-"),
-                               propagation_rounds=propagation_rounds).collect()
+    got = connected_components(df, "node", "grp", tempfile.mkdtemp(prefix="hirescope-cc-")).collect()
     assert {r["node"]: r["component"] for r in got} == want
