@@ -18,7 +18,6 @@ from . import text as T
 _SPACES = np.isin(np.arange(256), np.frombuffer(T.SPACE + b"\x1c\x1d\x1e\x1f", np.uint8))
 _BYTES = T.byte_table(b"")
 _WIDE_SPACES = tuple(chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0x180E))
-_loaded: dict[str, "Subwords"] = {}
 
 
 class Subwords:
@@ -82,7 +81,8 @@ class Subwords:
 
 
 def subwords(path: str) -> Subwords:
-    """The vocabulary of ``path``, loaded once in each Python worker."""
-    if path not in _loaded:
-        _loaded[path] = Subwords(path)
-    return _loaded[path]
+    """The vocabulary of ``path``, loaded once in each Python process."""
+    cache = T.process_cache()
+    if path not in cache:
+        cache[path] = Subwords(path)
+    return cache[path]

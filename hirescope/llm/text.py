@@ -7,6 +7,7 @@ once. NULL texts count as empty.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -17,7 +18,13 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: dict[str, np.ndarray] = {}
+
+
+def process_cache() -> dict:
+    """A dict that lives as long as this Python process. Tasks receive this
+    package's functions with copies of their globals, so a plain global would be
+    sent along with every task and forgotten after it."""
+    return sys.__dict__.setdefault("_hirescope_cache", {})
 
 
 class Segments(NamedTuple):
@@ -82,13 +89,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _power(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below n (kept between calls up to a chunk's size)."""
-    known = _powers.get(str(base))
+    cache = process_cache()
+    known = cache.get(base)
     if known is None or len(known) < n:
         known = np.full(max(n, 2 * CHUNK_BYTES), base, np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
         if n <= 2 * CHUNK_BYTES:
-            _powers[str(base)] = known
+            cache[base] = known
     return known[:n]
 
 
