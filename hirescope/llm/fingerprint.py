@@ -69,9 +69,11 @@ def _with_next(docs: DataFrame, block_bytes: int) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
     cuts = docs.approxQuantile("doc_id", [k / blocks for k in range(1, blocks)], 0.2 / blocks) if blocks > 1 else []
-    at = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="place", outputCol="block", handleInvalid="keep")
-    rows = docs.select("doc_id", "text", F.col("doc_id").cast("double").alias("place"))
-    placed = at.transform(rows).drop("place")
+    placed = docs.select("doc_id", "text", F.lit(0.0).alias("block"))
+    if cuts:
+        splits = [-math.inf, *sorted(set(cuts)), math.inf]
+        at = Bucketizer(splits=splits, inputCol="place", outputCol="block", handleInvalid="keep")
+        placed = at.transform(docs.select("doc_id", "text", F.col("doc_id").cast("double").alias("place"))).drop("place")
     firsts = sorted(placed.groupBy("block").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null").collect())
     kind = docs.schema["doc_id"].dataType.simpleString()
     guests = spark.createDataFrame(

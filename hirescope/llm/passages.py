@@ -28,7 +28,8 @@ _SPACES = np.isin(np.arange(256), np.frombuffer(T.SPACE, np.uint8))
 def text_units(docs: DataFrame, min_words: int = 4) -> DataFrame:
     """``digest, doc_id, unit, start, end, words`` for each unit of ``min_words``
     words or more; ``unit`` numbers them in their text, offsets count code points.
-    Shorter units are too common to mean anything and belong to what surrounds them."""
+    Shorter units are too common to mean anything alone: neighbouring ones make
+    one unit together, and a single one belongs to what surrounds it."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.chunks(batches):
@@ -39,9 +40,12 @@ def text_units(docs: DataFrame, min_words: int = 4) -> DataFrame:
             begins[1:] = (data[:-1] == 10) | (_SPACES[data[1:]] & _STOPS[data[:-1]])
             begins[offsets[:-1][np.diff(offsets) > 0]] = True
             start = np.flatnonzero(begins)
-            end = np.append(start[1:], len(data))
             letters = _LETTERS[data]
             word_start, _ = T.runs(letters != 0, offsets)
+            short = np.diff(np.searchsorted(word_start, np.append(start, len(data)))) < min_words
+            joined = short & np.append(False, short[:-1]) & ~np.isin(start, offsets)
+            start = start[~joined]
+            end = np.append(start[1:], len(data))
             words = np.searchsorted(word_start, end) - np.searchsorted(word_start, start)
             # Digests cover the letters alone, so they are taken from the text without anything else.
             kept = np.concatenate(([0], np.cumsum(letters != 0)))
