@@ -23,7 +23,7 @@ _WIDE_SPACES = tuple(chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000
 class Subwords:
     """Token ids under the vocabulary file ``path``."""
 
-    def __init__(self, path: str, keep: int = 3_000_000):
+    def __init__(self, path: str, keep: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.keep = Tokenizer.from_file(path), keep
         self._forget()
@@ -34,7 +34,10 @@ class Subwords:
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         """Adds pieces; ``hashes`` are sorted and new."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = []
+        # What the tokenizer returns for a piece is far larger than its ids, so it gets a few at a time.
+        for i in range(0, len(pieces), 10_000):
+            found += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[i : i + 10_000], add_special_tokens=False)]
         count = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))
         at = np.searchsorted(self.known, hashes)
