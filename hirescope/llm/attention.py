@@ -101,8 +101,13 @@ def log_probabilities(
     total, start = np.zeros(targets.shape), np.zeros(targets.shape)
     before = np.concatenate((np.zeros_like(inputs[:1]), inputs[:-1]))
     near = np.where(_ALLOWED, w["near"], -60).astype(np.float32)
-    # A column of ones in the values gathers each row's total attention.
+    # Columns of ones gather each row's total attention and add the output's bias.
     values = np.concatenate((w["value"], np.ones((INPUTS, 1), np.float32)), axis=1)
+    last = np.concatenate((w["last"], np.zeros((INPUTS, 1), np.float32)), axis=1)
+    out = np.concatenate((w["out"], w["bias"][None]))
+    # Odds against each decision of a path; a decision past its end has sign 0 and doesn't count.
+    node, sign = np.ascontiguousarray(tree.node), np.ascontiguousarray(-tree.sign)
+    taken = (sign != 0).astype(np.float32)
     for a in range(0, len(inputs), batch):
         own = inputs[a : a + batch]
         seen = np.concatenate((before[a : a + batch], own), axis=1)
@@ -110,20 +115,22 @@ def log_probabilities(
         score += near
         score[first[a : a + batch], :, :BACK] = -60
         np.exp(np.minimum(score, 40, out=score), out=score)
-        read = np.matmul(score, values.take(seen, axis=0)).reshape(-1, WIDTH + 1)
-        hidden = read[:, :WIDTH] / read[:, WIDTH:] + w["last"].take(own.ravel(), axis=0)
-        z = hidden @ w["out"]
-        z += w["bias"]
-        np.clip(z, -12, 12, out=z)
+        hidden = np.matmul(score, values.take(seen, axis=0)).reshape(-1, WIDTH + 1)
+        hidden /= hidden[:, WIDTH:].copy()
+        hidden += last.take(own.ravel(), axis=0)
+        z = hidden @ out
         goal = targets[a : a + batch].ravel()
-        row = np.arange(len(goal)) * _NODES
-        odds = np.ones(len(goal))
-        for node, sign in zip(tree.node.T, tree.sign.T):
-            side = sign.take(goal)
-            # A decision past the end of a path has sign 0 and doesn't count.
-            odds *= np.exp(-side * z.ravel().take(row + node.take(goal))) + (side != 0)
-        total[a : a + batch] = (tree.rest.take(goal) - np.log(odds)).reshape(-1, STEP)
-        start[a : a + batch] = -np.log1p(np.exp(-z[:, 1])).reshape(-1, STEP)
+        path = node.take(goal, axis=0)
+        path += np.arange(0, len(goal) * _NODES, _NODES)[:, None]
+        odds = np.clip(z.ravel().take(path), -12, 12)
+        odds *= sign.take(goal, axis=0)
+        np.exp(odds, out=odds)
+        odds += taken.take(goal, axis=0)
+        whole = odds[:, 0].astype(np.float64)
+        for level in range(1, LEVELS):
+            whole *= odds[:, level]
+        total[a : a + batch] = (tree.rest.take(goal) - np.log(whole)).reshape(-1, STEP)
+        start[a : a + batch] = -np.log1p(np.exp(-np.clip(z[:, 1], -12, 12))).reshape(-1, STEP)
     return total, start
 
 
