@@ -78,15 +78,12 @@ def load_rule_set(rules: DataFrame, rule_set: str) -> list[tuple[str, str]]:
 
     The rule table is a small configuration table of a few dozen rows (its
     size does not grow with the data); reading it to the driver to compile a
-    single expression is the intended use. The row count is checked.
+    single expression is the intended use.
     """
     chosen = rules.where(F.col("rule_set") == rule_set).select(
         "rule_id", "priority", "pattern", "label"
     )
-    rows = chosen.limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError(f"rule set {rule_set!r} has more than 10000 rules")
-    return rules_from_rows(rows)
+    return rules_from_rows(chosen.collect())
 
 
 def classify_with_rule_table(

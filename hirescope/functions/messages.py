@@ -1,9 +1,9 @@
 """JSON posting messages: decoding, status and encoding.
 
-A message value is UTF-8 JSON holding one posting object. Decoding parses it
-once into a VARIANT and reads the five fields by exact (case-sensitive) key: a
-string field gives its text, a number, boolean, array or object gives its JSON
-text, anything absent gives NULL. A value that is NULL, empty, not UTF-8, not
+A message value is UTF-8 JSON holding one posting object. Decoding reads the
+five fields by exact (case-sensitive) key: a string field gives its text, a
+number, boolean, array or object gives its JSON text, anything absent gives
+NULL. A value that is NULL, empty, not UTF-8, not
 JSON, or JSON but not an object decodes to five NULLs; its status names why.
 """
 
@@ -32,8 +32,13 @@ def payload_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(v), v.cast("string"))
 
 
-def _parsed(value: Column) -> Column:
-    return F.try_parse_json(payload_text(value))
+def _elements(value: Column, element: str) -> Column:
+    """The value's JSON text read as the first of two array elements, the second
+    being ``{}``. The reader checks a whole array, so text after the value, or a
+    value that closes the array itself, doesn't pass for a single value."""
+    text = F.concat(F.lit("["), payload_text(value), F.lit(",{}]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(text, f"array<{element}>", strict)
 
 
 def payload_status(value: Column | str) -> Column:
@@ -44,11 +49,10 @@ def payload_status(value: Column | str) -> Column:
     and ``null``.
     """
     v = _col(value)
-    parsed = _parsed(v)
     return (
         F.when(v.isNull(), F.lit(STATUS_NULL))
         .when(F.length(v) == 0, F.lit(STATUS_EMPTY))
-        .when(parsed.isNull(), F.lit(STATUS_MALFORMED))
+        .when(F.coalesce(F.size(_elements(v, "string")), F.lit(0)) != 2, F.lit(STATUS_MALFORMED))
         .when(decode_payload(v).isNull(), F.lit(STATUS_NOT_OBJECT))
     )
 
@@ -56,11 +60,12 @@ def payload_status(value: Column | str) -> Column:
 def decode_payload(value: Column | str) -> Column:
     """Struct of the five posting fields read from a message value.
 
-    Reading the whole value as the record struct yields NULL for anything but
-    a JSON object (arrays, strings, numbers, ``null``), so no separate type
-    test is needed.
+    Reading a value as the record struct yields NULL for anything but a JSON
+    object (arrays, strings, numbers, ``null``), so no separate type test is
+    needed.
     """
-    return F.try_variant_get(_parsed(_col(value)), "$", _RECORD_DDL)
+    read = _elements(_col(value), _RECORD_DDL)
+    return F.when(F.size(read) == 2, F.get(read, F.lit(0)))
 
 
 def decoded_fields(value: Column | str = "value") -> list[Column]:

@@ -119,16 +119,10 @@ def validate_postings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passing, failing
 
 
-def conform_records(df: DataFrame, fields: Sequence[str] = POSTING_FIELDS) -> DataFrame:
-    """Exactly the posting fields as strings: absent fields become NULL and
-    extra columns are dropped."""
+def conform_records(df: DataFrame, fields: Sequence[str] = POSTING_FIELDS, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in ``keep`` and the posting fields as strings: absent fields
+    become NULL and extra columns are dropped."""
     present = set(df.columns)
     return df.select(
-        *[(F.col(f).cast("string") if f in present else F.lit(None).cast("string")).alias(f) for f in fields]
+        *keep, *[(F.col(f).cast("string") if f in present else F.lit(None).cast("string")).alias(f) for f in fields]
     )
-
-
-def project_analysis(df: DataFrame) -> DataFrame:
-    """Drop the columns the reports do not use: address, link, posted text,
-    arrival number and observation day."""
-    return df.drop("address", "job_link", "posted_time", "seq", "as_of")

@@ -54,8 +54,13 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.explode(F.sequence(low.cast("int"), high.cast("int"))).alias("n_b"),
     )
     builds = prefixes.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), "tok")
+    # Different sets of equal size n share at most n - 1 tokens.
+    possible = (F.col("n_a") != F.col("n_b")) | (
+        (F.col("n_a") - 1) * F.lit(t.denominator) >= (F.col("n_a") + 1) * F.lit(t.numerator)
+    )
     candidates = (
-        probes.join(builds, ["tok", "n_b"])
+        probes.where(possible)
+        .join(builds, ["tok", "n_b"])
         .where(F.col("set_a") < F.col("set_b"))
         .select("set_a", "set_b")
         .distinct()

@@ -417,8 +417,11 @@ def hiring_report(spark: SparkSession, root: str, k: int = 20, work_dir: str | N
     once, not once per answer.
     """
     summary = postings_by_company_title_month_day(spark, root)
-    path = f"{work_dir or new_run_dir(spark, 'hiring-report')}/summary"
-    summary = materialize(summary, path)
+    return hiring_answers(materialize(summary, f"{work_dir or new_run_dir(spark, 'hiring-report')}/summary"), k)
+
+
+def hiring_answers(summary: DataFrame, k: int = 20) -> DataFrame:
+    """The hiring report from counts per (company, title, month, day)."""
     no_rank = F.lit(None).cast("int").alias("rank")
     companies = reports.count_distinct(summary, "company_name", "postings").select(
         F.lit("companies").alias("report"), F.lit(None).cast("string").alias("item"), no_rank, "postings"

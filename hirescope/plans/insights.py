@@ -103,14 +103,13 @@ def approx_posting_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_companies(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The ``k`` companies with most stored rows.
-
-    Counted with a two-phase aggregation (per-task partial counts, spilling
-    when memory runs short) and a per-task top-``k``; counts are exact, which
-    is within any stated margin.
-    """
+    """The ``k`` companies with most stored rows, counted by a sketch of 10,000
+    names: one pass, and memory that doesn't grow with the number of companies.
+    A count is off by less than a thousandth of all rows."""
     named = _stored(spark, root).where(F.col("company_name").isNotNull())
-    return reports.top_k(reports.postings_by(named, "company_name"), k)
+    top = named.agg(F.call_function("approx_top_k", "company_name", F.lit(k), F.lit(10_000)).alias("top")).select(F.explode("top").alias("entry"))
+    counted = top.select(F.col("entry.item").alias("company_name"), F.col("entry.count").alias("postings"))
+    return reports.top_k(counted, k)
 
 
 def near_duplicate_titles(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:

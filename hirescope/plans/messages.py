@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import resolve_relative_date, resolve_relative_time, utc_date
 from ..functions.ids import random_id
 from ..functions.messages import decoded_fields, encode_record, payload_status
+from ..operators.cleaning import conform_records
 from ..schemas import POSTING_FIELDS
 from ..sources.sinks import DEFAULT_TOPIC, write_messages
 from ..sources.tables import read_table
@@ -254,7 +255,8 @@ def append_postings(spark: SparkSession, records: DataFrame, target: str) -> Dat
     stored = spark.read.parquet(target)
     top = stored.agg(F.max("seq")).first()[0]
     base = -1 if top is None else int(top)
-    ordered = records.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+    fields = conform_records(records, POSTING_FIELDS, keep=(*ARRIVAL_ORDER, "as_of"))
+    ordered = fields.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
     rows = ordered.select(
         random_id().alias("id"),
         *POSTING_FIELDS,

@@ -17,7 +17,7 @@ MIB = 1 << 20
 
 def suggested_conf(input_bytes: int, target_partition_bytes: int = 128 * MIB) -> dict[str, str]:
     """Session settings for jobs reading about ``input_bytes`` of tables."""
-    partitions = max(200, min(100_000, math.ceil(input_bytes / target_partition_bytes)))
+    partitions = max(200, math.ceil(input_bytes / target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -29,6 +29,5 @@ def suggested_conf(input_bytes: int, target_partition_bytes: int = 128 * MIB) ->
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
         "spark.ui.enabled": "false",
     }

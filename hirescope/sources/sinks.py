@@ -1,11 +1,10 @@
 """Sinks: appends, keyed merges and message publishing.
 
 Plain Parquet has no MERGE, so a keyed table is kept as numbered versions
-(``<target>/version=N``). A merge reads the newest complete version, combines
-it with the updates in one distributed aggregation and writes version N+1;
-readers always take the newest complete version. A failed merge leaves the
-previous version intact (files appear only when the write commits), and
-re-running one is safe. Merges into one table must run one at a time: two
+(``<target>/version=N``). A merge reads the newest committed version, combines
+it with the updates in one distributed aggregation, writes version N+1 and then
+records it as committed; readers take the newest committed version. A merge that
+fails half-way leaves the table as it was, and re-running it is safe. Merges into one table must run one at a time: two
 concurrent merges would both write the same next version.
 """
 
@@ -16,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import partition_values, table_exists
+from .tables import commit, last_commit, table_exists
 
 DEFAULT_TOPIC = "job_data"
 
@@ -31,19 +30,10 @@ def path_exists(spark: SparkSession, target: str) -> bool:
     return table_exists(spark, target)
 
 
-def complete_versions(spark: SparkSession, target: str) -> list[int]:
-    """Numbers of the committed versions of a keyed table, ascending. A version
-    folder gains its files only when its write commits, so listed versions
-    are complete."""
-    return partition_values(spark, target, "version")
-
-
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest complete version of a keyed table, or None when there is none."""
-    versions = complete_versions(spark, target)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{target}/version={versions[-1]}")
+    """The newest committed version of a keyed table, or None when there is none."""
+    version = last_commit(spark, target)
+    return None if version is None else spark.read.parquet(f"{target}/version={version}")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str] = ()) -> DataFrame:
@@ -69,14 +59,24 @@ def merge_by_key(
     counts: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert ``updates`` into the keyed table at ``target``; the greatest
-    ``order`` wins per key. Returns the new version."""
-    versions = complete_versions(spark, target)
-    current = read_current(spark, target)
-    combined = updates if current is None else current.unionByName(updates)
-    merged = latest_per_key(combined, keys, order, counts)
-    next_version = f"{target}/version={(versions[-1] + 1) if versions else 0}"
-    merged.write.mode("overwrite").parquet(next_version)
-    return spark.read.parquet(next_version)
+    ``order`` wins per key. Columns named in ``counts`` are added up over all rows
+    ever merged; rows at or below a key's stored ``order`` were merged before and
+    don't count again. Returns the new version."""
+    version = last_commit(spark, target)
+    combined = updates
+    if version is not None:
+        current = spark.read.parquet(f"{target}/version={version}")
+        if counts:
+            merged_to = current.select(*keys, F.col(order).alias("_merged_to"))
+            updates = updates.join(merged_to, list(keys), "left")
+            new = F.col("_merged_to").isNull() | (F.col(order) > F.col("_merged_to"))
+            updates = updates.where(new).drop("_merged_to")
+        combined = current.unionByName(updates)
+    following = 0 if version is None else version + 1
+    path = f"{target}/version={following}"
+    latest_per_key(combined, keys, order, counts).write.mode("overwrite").parquet(path)
+    commit(spark, target, following)
+    return spark.read.parquet(path)
 
 
 def envelope(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -114,7 +114,7 @@ def write_messages(
     ``options`` (``kafka.bootstrap.servers``); a send error fails the job. Any
     other format appends the full envelope (see :func:`envelope`, plus the
     other columns) to the folder ``target``, from where a file stream reads it
-    exactly as it would read the topic.
+    exactly as it would read the topic. Offsets go on from those stored there.
     """
     if fmt == "kafka":
         (
@@ -125,4 +125,10 @@ def write_messages(
             .save()
         )
         return
-    envelope(messages, topic).write.mode("append").format(fmt).options(**(options or {})).save(target)
+    out = envelope(messages, topic)
+    if table_exists(spark := messages.sparkSession, target, fmt):
+        stored = spark.read.format(fmt).load(target).groupBy("topic", "partition")
+        following = stored.agg((F.max("offset") + 1).alias("_following"))
+        offset = F.col("offset") + F.coalesce("_following", F.lit(0))
+        out = out.join(following, ["topic", "partition"], "left").withColumn("offset", offset).select(out.columns)
+    out.write.mode("append").format(fmt).options(**(options or {})).save(target)

@@ -9,7 +9,7 @@ columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-import re
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,10 @@ from pyspark.sql import types as T
 from ..schemas import TABLES
 
 
+# Conditions Spark reports for a folder with no table in it.
+_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 
@@ -80,8 +84,11 @@ def ensure_table(
     """Create namespace and table ``name`` if absent; leave an existing one as is.
 
     ``name`` may be ``namespace.table``. With ``location`` the table is
-    external and adopts any data already stored there. Returns the table.
+    external and adopts any data already stored there, if that has the declared
+    columns (else :class:`SchemaMismatch`). Returns the table.
     """
+    if location and table_exists(spark, location, fmt):
+        check_schema(spark.read.format(fmt).load(location).schema, schema, location)
     parts = [f"`{part.replace('`', '``')}`" for part in name.split(".")]
     if len(parts) > 1:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(parts[:-1])}")
@@ -92,40 +99,42 @@ def ensure_table(
     return spark.read.table(name)
 
 
-# Conditions Spark reports for a folder with no table in it.
-_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
-def table_files(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str] | None:
-    """The data files of the table stored at ``path`` (as Spark lists them for a
-    read), or None when nothing readable is stored there."""
+def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether a readable table is stored at ``path``."""
     try:
-        return spark.read.format(fmt).load(path).inputFiles()
+        spark.read.format(fmt).load(path)
     except AnalysisException as err:
         if (err.getCondition() or "") in _NO_TABLE:
-            return None
+            return False
         raise
+    return True
 
 
-def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a readable table is stored at ``path``."""
-    return table_files(spark, path, fmt) is not None
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one data file rather than a folder."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    try:
+        files = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    except AnalysisException as err:
+        if (err.getCondition() or "") in _NO_TABLE:
+            return False
+        raise
+    return len(files) == 1 and unquote(files[0]["path"]).endswith(f"/{name}") and not unquote(files[0]["path"]).endswith(f"/{name}/{name}")
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
-    """The integer values of partition ``column`` present in the table at
-    ``path``, ascending (empty when there is no table)."""
-    pattern = re.compile(rf"/{re.escape(column)}=(-?\d+)/")
-    found = set()
-    for name in table_files(spark, path) or []:
-        match = pattern.search(name)
-        if match:
-            found.add(int(match.group(1)))
-    return sorted(found)
+def commit(spark: SparkSession, target: str, number: int) -> None:
+    """Record that version ``number`` of the data at ``target`` is complete. The
+    records stand beside the data, in ``<target>_commits``."""
+    row = spark.range(1).select(F.lit(number).cast("bigint").alias("number"))
+    row.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}_commits")
 
 
-def is_single_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names one data file rather than a folder."""
-    files = table_files(spark, path) or []
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name and not files[0].endswith(f"/{name}/")
+def last_commit(spark: SparkSession, target: str) -> int | None:
+    """The highest version of ``target`` recorded as complete, or None."""
+    try:
+        commits = spark.read.schema("number bigint").parquet(f"{target.rstrip('/')}_commits")
+    except AnalysisException as err:
+        if (err.getCondition() or "") in _NO_TABLE:
+            return None
+        raise
+    return commits.agg(F.max("number")).first()[0]

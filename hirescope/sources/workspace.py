@@ -2,8 +2,8 @@
 
 Jobs that materialise intermediate or output tables put them under the
 folder the cluster names in ``spark.checkpoint.dir`` (shared storage on a
-cluster), falling back to the session's checkpoint directory and then to the
-warehouse directory. Each run takes a fresh sub-folder, so runs never
+cluster), or else the session's checkpoint directory. Only local sessions fall
+back to the warehouse directory, which may lie on one machine's own disk. Each run takes a fresh sub-folder, so runs never
 overwrite each other and nothing needs deleting.
 """
 
@@ -26,6 +26,8 @@ def work_root(spark: SparkSession) -> str:
         checkpoint = None
     if checkpoint:
         return checkpoint.rstrip("/")
+    if not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

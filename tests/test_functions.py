@@ -169,7 +169,7 @@ def test_deduplicate_is_idempotent(spark, odd, tmp_path):
 
 def test_conform_records_and_ids(spark):
     from hirescope.functions.ids import with_id
-    from hirescope.operators.cleaning import conform_records, project_analysis
+    from hirescope.operators.cleaning import conform_records
 
     # Made-up record with an extra column and two fields missing.
     df = spark.createDataFrame([("t", "c", 1)], "job_title string, company_name string, extra int")
@@ -179,7 +179,7 @@ def test_conform_records_and_ids(spark):
     a = with_id(out).collect()[0]["id"]
     assert a == with_id(out).collect()[0]["id"]
     assert with_id(out, "random").collect()[0]["id"] != a
-    assert project_analysis(with_id(out)).columns == ["job_title", "company_name", "id"]
+    assert with_id(out).columns == [*out.columns, "id"]
 
 
 def test_write_table_stream_appends_and_resumes(spark, tmp_path):
