@@ -185,8 +185,11 @@ def near_duplicates(
         filled.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), f"{work}/texts"
     )
     placed = texts.select("text_key", F.explode("bands").alias("bucket"))
-    shared = materialize(placed.groupBy("bucket").count().where("count > 1").select("bucket"), f"{work}/buckets")
-    members = materialize(placed.join(shared, "bucket").distinct(), f"{work}/members-0")
+    shared = materialize(placed.groupBy("bucket").count().where("count > 1"), f"{work}/buckets")
+    met = materialize(placed.join(shared, "bucket").distinct(), f"{work}/met")
+    # The text that most others resemble leads: edited copies are closer to their original than to each other.
+    known = met.groupBy("text_key").agg(F.sum("count").alias("meetings"))
+    members = materialize(met.drop("count").join(known, "text_key"), f"{work}/members-0")
     wanted = members.select("text_key").distinct().join(texts, "text_key").select(F.col("first_id").alias("doc_id"))
     items = materialize(
         _multisets(docs.select("doc_id", "text").join(wanted.distinct(), "doc_id", "left_semi"), size), f"{work}/items"
@@ -194,7 +197,7 @@ def near_duplicates(
     links, leaders, round_no = [], 1, 0
     while not members.isEmpty():
         round_no += 1
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("text_key"), "text_key"))
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("meetings"), "text_key"))
         chosen = materialize(
             members.withColumn("rank", rank).where(F.col("rank") <= leaders).select("bucket", F.col("text_key").alias("u")),
             f"{work}/leaders-{round_no}",
