@@ -8,11 +8,12 @@ with a probability equal to their weighted Jaccard similarity. Counts are
 covered by a few independent processes over levels (0,1], (1,2], (2,4], (4,8]
 and so on, so a shingle that occurs a thousand times costs eleven processes.
 
-Documents that agree in a whole band of registers are candidates. Inside a
-group of candidates every member is compared with a few leaders, never with
-all others; members that match none of them get new leaders, four times as many
-in each round, until all are matched or have been leaders themselves. The
-comparison is exact, on the shingle multisets. Matches are linked into classes.
+Documents that agree in a whole band of registers are candidates. Every pair of
+candidates is settled: it is compared exactly, on the shingle multisets, or both
+are already in one class, or short bitmaps of the two prove that they differ too
+much. Large groups of candidates are dealt into blocks of pairs, so no task holds a
+whole group. There each text proposes the nearest texts of other classes first;
+while pairs stay open, classes are linked and more are proposed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import components
@@ -29,6 +30,10 @@ from ..sources.workspace import materialize, new_run_dir
 from . import text as T
 
 _WORDS = T.byte_table(T.PUNCTUATION, lower=True)
+#: Groups of up to FEW texts give all their pairs; larger ones are dealt into blocks of about BLOCK texts.
+FEW, BLOCK = 8, 256
+#: 64-bit words in a text's bitmap.
+_MARKS = 32
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,8 +145,18 @@ def _sketched(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, text_key binary, bands array<bigint>")
 
 
+def bitmaps(items: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One row of bits per text: whether an odd number of its items falls on each.
+    Two texts' bitmaps differ in no more bits than the texts differ in items."""
+    table = np.zeros((len(first) - 1) * _MARKS, np.uint64)
+    place = T.owners(first) * _MARKS + (items >> np.uint64(6)).astype(np.int64) % _MARKS
+    np.bitwise_xor.at(table, place, np.uint64(1) << (items & np.uint64(63)))
+    return table.reshape(-1, _MARKS)
+
+
 def _multisets(docs: DataFrame, size: int) -> DataFrame:
-    """``text_key, items``: each text's shingles, repeats told apart by their number."""
+    """``text_key, items, total, bits``: each text's shingles, repeats told apart by
+    their number, how many there are, and their bitmap."""
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in T.chunks(batches):
@@ -149,9 +164,11 @@ def _multisets(docs: DataFrame, size: int) -> DataFrame:
             items = T.mix(hashes + occurrences(hashes, first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(items.view(np.int64)))
             keys = _text_keys(hashes, first, count).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([keys, lists], ["text_key", "items"])
+            marks = pa.array([row.tobytes() for row in bitmaps(items, first)], pa.binary())
+            total = pa.array(np.diff(first).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([keys, lists, total, marks], ["text_key", "items", "total", "bits"])
 
-    return docs.select("text").mapInArrow(collect, "text_key binary, items array<bigint>")
+    return docs.select("text").mapInArrow(collect, "text_key binary, items array<bigint>, total bigint, bits binary")
 
 
 def _similar(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
@@ -167,6 +184,52 @@ def _similar(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _nearest(members: DataFrame, threshold: float, nearest: int) -> DataFrame:
+    """``bucket, u, v, more``: pairs that may be similar, from ``members (bucket,
+    count, text_key, component, total, bits)``.
+
+    In each block of pairs every text proposes the ``nearest`` texts of other
+    components. ``more`` tells that the block holds further such pairs."""
+    parts = F.ceil(F.col("count") / BLOCK)
+    own = members.withColumn("part", F.pmod(F.xxhash64("text_key"), parts))
+    dealt = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).select(
+        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        "part", "text_key", "component", "total", "bits",
+    )
+
+    def propose(block: pa.Table) -> pa.Table:
+        block = block.sort_by("text_key")
+        part = block.column("part").to_numpy()
+        low, high = block.column("low")[0].as_py(), block.column("high")[0].as_py()
+        rows, columns = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        marks = np.frombuffer(b"".join(block.column("bits").to_pylist()), np.uint8).reshape(len(part), -1)
+        bits = np.unpackbits(marks, axis=1).astype(np.float32)
+        filled, total = bits.sum(axis=1), block.column("total").to_numpy()
+        label = np.unique(np.array(block.column("component").to_pylist(), object), return_inverse=True)[1]
+        apart = filled[rows, None] + filled[columns] - 2 * (bits[rows] @ bits[columns].T)
+        apart = np.maximum(apart, np.abs(total[rows, None] - total[columns]))
+        limit = (total[rows, None] + total[columns]) * ((1 - threshold) / (1 + threshold)) + 1e-6
+        apart[(apart > limit) | (label[rows, None] == label[columns])] = np.inf
+        chosen = np.zeros(apart.shape, bool)
+        for axis in (0, 1):
+            first = np.take(np.argsort(apart, axis=axis, kind="stable"), np.arange(min(nearest, apart.shape[axis])), axis=axis)
+            np.put_along_axis(chosen, first, True, axis=axis)
+        possible = np.isfinite(apart)
+        u, v = np.nonzero(chosen & possible)
+        keys = block.column("text_key")
+        return pa.table(
+            [
+                pa.array(np.full(len(u), block.column("bucket")[0].as_py(), np.int64)),
+                keys.take(pa.array(rows[u])),
+                keys.take(pa.array(columns[v])),
+                pa.array(np.full(len(u), bool((possible & ~chosen).any()))),
+            ],
+            ["bucket", "u", "v", "more"],
+        )
+
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(propose, "bucket bigint, u binary, v binary, more boolean")
+
+
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.8, size: int = 5, bands: int = 32, rows: int = 5
 ) -> DataFrame:
@@ -187,35 +250,35 @@ def near_duplicates(
     placed = texts.select("text_key", F.explode("bands").alias("bucket"))
     shared = materialize(placed.groupBy("bucket").count().where("count > 1"), f"{work}/buckets")
     met = materialize(placed.join(shared, "bucket").distinct(), f"{work}/met")
-    # The text that most others resemble leads: edited copies are closer to their original than to each other.
-    known = met.groupBy("text_key").agg(F.sum("count").alias("meetings"))
-    members = materialize(met.drop("count").join(known, "text_key"), f"{work}/members-0")
-    wanted = members.select("text_key").distinct().join(texts, "text_key").select(F.col("first_id").alias("doc_id"))
+    wanted = met.select("text_key").distinct().join(texts, "text_key").select(F.col("first_id").alias("doc_id"))
     items = materialize(
         _multisets(docs.select("doc_id", "text").join(wanted.distinct(), "doc_id", "left_semi"), size), f"{work}/items"
     )
-    links, leaders, round_no = [], 1, 0
-    while not members.isEmpty():
-        round_no += 1
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("meetings"), "text_key"))
-        chosen = materialize(
-            members.withColumn("rank", rank).where(F.col("rank") <= leaders).select("bucket", F.col("text_key").alias("u")),
-            f"{work}/leaders-{round_no}",
+    few = met.where(F.col("count") <= FEW)
+    others = few.select("bucket", F.col("text_key").alias("v"))
+    found = few.select("bucket", F.col("text_key").alias("u")).join(others, "bucket").where("u < v")
+    members, nearest, round_no = met.where(F.col("count") > FEW), 4, 0
+    linked = spark.createDataFrame([], "text_key binary, component binary")
+    while True:
+        labelled = materialize(
+            members.join(linked, "text_key", "left").withColumn("component", F.coalesce("component", "text_key")),
+            f"{work}/members-{round_no}",
         )
-        met = members.join(chosen, "bucket").select("bucket", "u", F.col("text_key").alias("v"))
-        pairs = met.where("u != v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-        links.append(materialize(_similar(pairs, items, threshold).distinct(), f"{work}/links-{round_no}"))
-        both = links[-1].unionByName(links[-1].select(F.col("v").alias("u"), F.col("u").alias("v")))
-        done = met.where("u = v").select("bucket", "v").unionByName(met.join(both, ["u", "v"]).select("bucket", "v"))
-        rest = members.join(done.distinct(), (members.bucket == done.bucket) & (members.text_key == done.v), "left_anti")
-        rest = materialize(rest, f"{work}/rest-{round_no}")
-        alone = rest.groupBy("bucket").count().where("count > 1").select("bucket")
-        members = materialize(rest.join(alone, "bucket", "left_semi"), f"{work}/members-{round_no}")
-        leaders *= 4
-    ends = spark.createDataFrame([], "u binary, v binary")
-    for part in links:
-        ends = ends.unionByName(part)
-    linked = components(ends, f"{work}/components").select(F.col("vertex").alias("text_key"), "component")
+        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+        still = labelled.join(mixed, "bucket", "left_semi").join(items.drop("items"), "text_key")
+        near = materialize(_nearest(still, threshold, nearest), f"{work}/near-{round_no}")
+        if round_no and near.isEmpty():
+            break
+        found = near.select("u", "v") if round_no else near.select("u", "v").unionByName(found.select("u", "v"))
+        pairs = found.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+        links = materialize(_similar(pairs, items, threshold).distinct(), f"{work}/links-{round_no}")
+        ends = links.unionByName(linked.select(F.col("component").alias("u"), F.col("text_key").alias("v")))
+        stars = components(ends, f"{work}/components-{round_no}").select(F.col("vertex").alias("text_key"), "component")
+        linked = materialize(stars, f"{work}/linked-{round_no}")
+        members = members.join(near.where("more").select("bucket").distinct(), "bucket", "left_semi")
+        if near.where("more").isEmpty():
+            break
+        nearest, round_no = nearest * 4, round_no + 1
     classes = materialize(
         texts.select("text_key", "first_id")
         .join(linked, "text_key", "left")

@@ -73,6 +73,37 @@ def test_near_duplicates_match_brute_force(frame):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group))
 
 
+@pytest.mark.parametrize("block", [256, 40])
+def test_large_group_of_edited_copies_is_linked_like_brute_force(frame, monkeypatch, block):
+    monkeypatch.setattr(neardup, "BLOCK", block)
+    draw = random.Random(10)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(100)]
+    texts = [words]
+    for _ in range(299):
+        texts.append(list(words))
+        for _ in range(draw.randint(1, 4)):
+            texts[-1][draw.randrange(100)] = f"e{draw.randrange(10**6)}"
+    shingles = [{tuple(t[i : i + 5]) for i in range(96)} for t in texts]
+    group = list(range(300))
+    for i in range(300):
+        for j in range(i):
+            both = len(shingles[i] & shingles[j])
+            if group[i] != group[j] and both >= 0.8 * (len(shingles[i]) + len(shingles[j]) - both):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    found = neardup.near_duplicates(frame([" ".join(t) for t in texts])).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(group))
+
+
+def test_bitmaps_never_differ_more_than_the_items():
+    draw = np.random.default_rng(1)
+    a = draw.integers(0, 2**63, 3000).astype(np.uint64)
+    for kept in (0, 1500, 2900, 3000):
+        b = np.concatenate((a[:kept], draw.integers(0, 2**63, 200).astype(np.uint64)))
+        one, two = neardup.bitmaps(np.concatenate((a, b)), np.array([0, len(a), len(a) + len(b)]))
+        assert np.bitwise_count(one ^ two).sum() <= len(a) - kept + 200
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = {1: 5, 2: 1, 3: 40, 4: 2}, {1: 3, 2: 1, 3: 50, 5: 4}
     expected = sum(min(a.get(k, 0), b.get(k, 0)) for k in range(6)) / sum(max(a.get(k, 0), b.get(k, 0)) for k in range(6))
