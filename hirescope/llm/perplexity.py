@@ -1,7 +1,7 @@
 """Text probability under word counts and a small attention model.
 
 Words and their counts come from all training documents. The attention model
-learns from one window of every training document: each task trains on its own
+learns from all their text, cut into windows: each task trains on its own
 windows, and the weights are averaged between rounds. A word's probability mixes
 its share of the corpus with what the attention model expects after the text
 before it; all words that the corpus lacks count as one word there. How much each
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 import os
-import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -67,28 +66,30 @@ def _word_subwords(data: np.ndarray, offsets: np.ndarray, words: T.Segments, voc
 
 
 def training_windows(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``ids``: one window from each of ``docs (text)``, at a place that follows
-    from the text's checksum. -1 fills the places before a text's beginning."""
-    length = A.BACK + 4 * A.STEP
+    """``ids``: consecutive windows that cover each of ``docs (text)`` and its end.
+
+    A window's first ``BACK`` places repeat what stands before it, -1 before a
+    text's beginning; every subword has one place behind them. -2 is a text's end,
+    -3 fills the places after it."""
+    length = 4 * A.STEP
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans, ends, begins = [], [], []
-            for text in batch.column("text").to_pylist():
-                text = text or ""
-                at = zlib.crc32(text.encode()) % (len(text) + 1)
-                at = max(0, text.rfind(" ", 0, max(0, at - 40)))
-                spans.append(text[at : at + 240])
-                ends.append(at + 240 >= len(text))
-                begins.append(at == 0)
-            data, offsets, words = _words(pa.array(spans, pa.string()))
+        for batch in T.chunks(batches):
+            data, offsets, words = _words(batch.column("text"))
             ids, first = _word_subwords(data, offsets, words, vocabulary)
-            rows = []
-            for d, (ended, begun) in enumerate(zip(ends, begins)):
-                own = ids[first[words.first[d]] : first[words.first[d + 1]]]
-                row = np.concatenate(([-1] * (A.BACK if begun else 0), own, [-2] if ended else []))[:length]
-                rows.append(np.pad(row, (0, length - len(row)), constant_values=-3).astype("<i4").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["ids"])
+            size = np.diff(first[words.first])
+            begin = np.concatenate(([0], np.cumsum(size // length + 1)))
+            own = np.full(begin[-1] * length, -3, "<i4")
+            own[T.gather(begin[:-1] * length, size)] = ids
+            own[begin[:-1] * length + size] = -2
+            own = own.reshape(-1, length)
+            before = np.roll(own[:, -A.BACK :], 1, axis=0)
+            before[begin[:-1]] = -1
+            rows = np.concatenate((before, own), axis=1)
+            raw = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(4 * rows.shape[1]), len(rows), [None, pa.py_buffer(rows.tobytes())]
+            )
+            yield pa.RecordBatch.from_arrays([raw.cast(pa.binary())], ["ids"])
 
     return docs.select("text").mapInArrow(cut, "ids binary")
 
@@ -137,7 +138,8 @@ def fit(docs: DataFrame, vocabulary: str, work: str, rounds: int = 2) -> Model:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<i4").astype(np.int64)
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<i4").reshape(-1, A.BACK + 4 * A.STEP)
+            ids = ids[:, A.BACK :].ravel().astype(np.int64)
             total += np.bincount(np.where(ids == -2, size - 1, ids)[(ids >= 0) | (ids == -2)], minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])

@@ -144,6 +144,20 @@ def test_text_probability(frame, tmp_path):
         assert r["held_out"] == (r["doc_id"] % 5 == 1)
 
 
+def test_training_windows_cover_whole_texts(frame):
+    import os
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [prose(1, 3000), "", None, "word", prose(2, 33)]
+    rows = perplexity.training_windows(frame(texts).coalesce(1), vocabulary).collect()
+    windows = np.array([np.frombuffer(r["ids"], "<i4") for r in rows])
+    own = windows[:, attention.BACK :].ravel()
+    encode = subwords.subwords(vocabulary).tokenizer.encode
+    expected = [i for t in texts for i in [*encode(t or "", add_special_tokens=False).ids, -2]]
+    assert own[own != -3].tolist() == expected
+    assert (windows[:, 0] == -1).sum() == len(texts)
+
+
 def test_attention_reads_only_what_stands_before():
     draw = np.random.default_rng(5)
     tree = attention.build_tree(draw.integers(0, 50, 300).astype(float), np.arange(300) % 3 == 0)
