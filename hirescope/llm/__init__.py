@@ -15,4 +15,7 @@ signatures) goes through Spark joins and aggregations.
 * ``fingerprint``  -- Lempel-Ziv phrase signatures.
 * ``passages``     -- passages repeated across documents.
 * ``perplexity``   -- text probability under a small attention model.
+* ``decontamination`` -- benchmark passages inside documents.
+* ``centroids``    -- clusters of embedding vectors.
+* ``negatives``    -- hard negatives of embedding vectors.
 """
