@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import analysis, insights, messages, pages, streams, tables
+from .plans import analysis, insights, messages, pages, streams, tables, trends, warehouse
 
-_MODULES = (analysis, insights, messages, pages, streams, tables)
+_MODULES = (analysis, insights, messages, pages, streams, tables, trends, warehouse)
 
 
 def jobs() -> dict:

@@ -11,7 +11,7 @@ from .dates import (
 )
 from .ids import content_id, random_id
 from .links import base_link, posting_key
-from .messages import decode_payload, decoded_fields, encode_record, payload_status
+from .messages import decode_payload, encode_record, payload_status, with_decoded_fields
 
 __all__ = [
     "DEFAULT_LABEL",
@@ -23,7 +23,6 @@ __all__ = [
     "content_id",
     "date_parts",
     "decode_payload",
-    "decoded_fields",
     "encode_record",
     "payload_status",
     "posted_date",
@@ -32,4 +31,5 @@ __all__ = [
     "resolve_relative_date",
     "resolve_relative_time",
     "utc_date",
+    "with_decoded_fields",
 ]

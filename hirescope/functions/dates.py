@@ -81,6 +81,23 @@ def resolve_relative_date(text: Column | str, as_of: Column | str) -> Column:
     )
 
 
+def phrase_days(text: Column | str, as_of: Column | str) -> tuple[Column, Column]:
+    """The first and last day that a phrase such as ``2 weeks ago`` can mean.
+
+    The last is the day of :func:`resolve_relative_date`; the first is the day after
+    that of the next greater count. Days before year 1 are left out.
+    """
+    t, a = _col(text), _col(as_of)
+    last, unit, n = resolve_relative_date(t, a), F.regexp_extract(t, PHRASE_PATTERN, 2), _phrase_count(t, PHRASE_PATTERN)
+    months = F.when(unit == "month", n + 1).when(unit == "year", n * 12 + 12)
+    first = (
+        F.when(last.isNull() | (unit == "day"), last)
+        .when(unit == "week", F.date_sub(last, 6))
+        .otherwise(F.date_add(F.add_months(a, (-months).cast("int")), 1))
+    )
+    return F.greatest(first, F.lit(_FIRST_DAY).cast("date")), last
+
+
 def resolve_relative_time(text: Column | str, ts: Column | str) -> Column:
     """Resolve a phrase in minutes, hours, days, weeks, months or years against ``ts``.
 

@@ -9,7 +9,9 @@ JSON, or JSON but not an object decodes to five NULLs; its status names why.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import POSTING_FIELDS, POSTING_RECORD
@@ -68,10 +70,15 @@ def decode_payload(value: Column | str) -> Column:
     return F.when(F.size(read) == 2, F.get(read, F.lit(0)))
 
 
-def decoded_fields(value: Column | str = "value") -> list[Column]:
-    """The five decoded fields as top-level columns."""
-    record = decode_payload(value)
-    return [record.getField(f).alias(f) for f in POSTING_FIELDS]
+def with_decoded_fields(messages: DataFrame, value: str = "value", keep: Sequence[str] | None = None) -> DataFrame:
+    """The columns in ``keep`` (all by default) and the five decoded fields.
+
+    The record is spread by a generator: as five columns of one expression, Spark
+    would parse the payload again for each."""
+    record = F.transform(
+        F.array(_elements(F.col(value), _RECORD_DDL)), lambda read: F.when(F.size(read) == 2, F.get(read, F.lit(0)))
+    )
+    return messages.select(*(messages.columns if keep is None else keep), F.inline_outer(record))
 
 
 def encode_record(*fields: str) -> Column:

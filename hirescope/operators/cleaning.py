@@ -20,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_parts, posted_date
+from ..functions.dates import date_parts, posted_date, resolve_relative_date
+from ..functions.links import base_link
 from ..schemas import COMPLETE_COLUMNS, DEDUP_KEYS, POSTING_FIELDS
 
 # Columns of the analysis table, in order.
@@ -62,6 +63,30 @@ def analysis_keys(stored: DataFrame) -> DataFrame:
     return stored.where(all_present(COMPLETE_COLUMNS)).select(*DEDUP_KEYS).distinct()
 
 
+#: Fields that another sighting of the same posting can supply.
+_REPAIRED = ("job_title", "company_name", "address", "posted_time")
+
+
+def repair_postings(stored: DataFrame) -> DataFrame:
+    """``stored`` with leftover phrases turned into dates and missing fields filled in,
+    and ``changed``: whether a row differs from what was stored.
+
+    A phrase such as ``1 week ago`` is resolved against the row's observation day; other
+    text that is no date counts as missing. A missing field takes the value of the
+    posting's earliest sighting (lowest ``seq``) that has one. Sightings belong to one
+    posting when their links are equal without query string; a row without a link is
+    filled from nowhere. Repairing a repaired table changes nothing.
+    """
+    date = F.coalesce(posted_date("posted_time"), resolve_relative_date("posted_time", "as_of")).cast("string")
+    dated = stored.withColumns({"_stored": F.struct(*_REPAIRED), "posted_time": date, "_link": base_link("job_link")})
+    order = F.struct("seq", "id")
+    known = dated.where("_link IS NOT NULL").groupBy("_link").agg(
+        *[F.min_by(f, F.when(F.col(f).isNotNull(), order)).alias(f"_{f}") for f in _REPAIRED]
+    )
+    filled = dated.join(known, "_link", "left").withColumns({f: F.coalesce(f, f"_{f}") for f in _REPAIRED})
+    return filled.select(*stored.columns, (~F.struct(*_REPAIRED).eqNullSafe(F.col("_stored"))).alias("changed"))
+
+
 def with_date_parts(df: DataFrame, column: str = "posted_time") -> DataFrame:
     """Add ``posted_year``, ``posted_month`` and ``posted_day`` from a date text column."""
     year, month, day = date_parts(column)

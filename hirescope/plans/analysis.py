@@ -409,15 +409,22 @@ FROM a JOIN top USING (company_name) GROUP BY rank, top.company_name
 
 def hiring_report(spark: SparkSession, root: str, k: int = 20, work_dir: str | None = None) -> DataFrame:
     """The four hiring questions in one table: ``companies``, ``top_companies``,
-    ``category``, ``month`` and ``day`` rows of ``(report, item, rank, postings)``.
+    ``category``, ``month`` and ``day`` rows of ``(report, item, rank, postings)``."""
+    return hiring_report_of(stored_postings(spark, root), k, work_dir)
+
+
+def hiring_report_of(stored: DataFrame, k: int = 20, work_dir: str | None = None) -> DataFrame:
+    """The hiring report over any table with the stored postings' columns.
 
     The deduplicated rows are reduced once to counts per (company, title,
     month, day) and written to the work area; the five answers are read from
     that much smaller table, so the posting table is scanned and deduplicated
     once, not once per answer.
     """
-    summary = postings_by_company_title_month_day(spark, root)
-    return hiring_answers(materialize(summary, f"{work_dir or new_run_dir(spark, 'hiring-report')}/summary"), k)
+    dated = cleaning.with_date_parts(cleaning.analysis_keys(stored))
+    summary = reports.postings_by(dated, "company_name", "job_title", "posted_month", "posted_day")
+    work_dir = work_dir or new_run_dir(stored.sparkSession, "hiring-report")
+    return hiring_answers(materialize(summary, f"{work_dir}/summary"), k)
 
 
 def hiring_answers(summary: DataFrame, k: int = 20) -> DataFrame:

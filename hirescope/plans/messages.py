@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import resolve_relative_date, resolve_relative_time, utc_date
 from ..functions.ids import random_id
-from ..functions.messages import decoded_fields, encode_record, payload_status
+from ..functions.messages import encode_record, payload_status, with_decoded_fields
 from ..operators.cleaning import conform_records
 from ..schemas import POSTING_FIELDS
 from ..sources.sinks import DEFAULT_TOPIC, write_messages
@@ -29,7 +29,7 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
 
 def decode(envelope: DataFrame) -> DataFrame:
     """Envelope columns plus the five decoded posting fields."""
-    return envelope.select("*", *decoded_fields("value"))
+    return with_decoded_fields(envelope)
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -6,16 +6,15 @@ take its name or location as arguments.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ids import content_id
+from ..operators.cleaning import repair_postings
 from ..schemas import POSTING_FIELDS, STORED_POSTING
 from ..sources.sinks import merge_by_key
-from ..sources.tables import check_schema, ensure_table, read_table, table_path
-from ..sources.workspace import new_run_dir
+from ..sources.tables import check_schema, ensure_table, name_for, read_table, table_path
+from ..sources.workspace import materialize, new_run_dir
 
 
 def ensure_posting_table(
@@ -29,35 +28,53 @@ def ensure_posting_table(
     table's content, checked against the declared schema.
     """
     location = location or table_path(root, "job_data")
-    if name is None:
-        digest = hashlib.sha1(location.encode()).hexdigest()[:10]
-        name = f"postings_{digest}.job_data"
+    name = name or name_for(location, "job_data")
     table = ensure_table(spark, name, STORED_POSTING, location)
     check_schema(table.schema, STORED_POSTING, name)
     return table.select(*[f.name for f in STORED_POSTING.fields])
 
 
-def upsert_by_content_id(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def repair_stored_postings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Repair the stored postings, so that cleaning drops fewer of them, and write them to
+    ``target`` as a table like the stored one. Returns the rows with ``changed``."""
+    run = new_run_dir(spark, "repaired")
+    repaired = materialize(repair_postings(read_table(spark, root, "job_data")), f"{run}/checked")
+    repaired.select(*STORED_POSTING.names).write.mode("errorifexists").parquet(target or f"{run}/job_data.parquet")
+    return repaired
+
+
+def _merged(
+    spark: SparkSession, updates: DataFrame, keys: list[str], label: str, target: str | None, previous: str | None,
+    counts: tuple[str, ...] = (),
+) -> DataFrame:
+    current = spark.read.parquet(previous) if previous else None
+    return materialize(merge_by_key(current, updates, keys, "seq", counts), target or f"{new_run_dir(spark, label)}/table")
+
+
+def upsert_by_content_id(
+    spark: SparkSession, root: str, target: str | None = None, previous: str | None = None
+) -> DataFrame:
     """Merge the stored rows into a table keyed by content id.
 
-    Rows are applied in seq order, so per five-field tuple the highest seq
-    wins; applying the same rows again leaves the table unchanged.
+    Rows are applied in seq order, so per five-field tuple the highest seq wins.
+    The merged table is written to ``target``; ``previous`` is the table that an
+    earlier merge wrote. Applying the same rows again gives the same table.
     """
     stored = read_table(spark, root, "job_data")
     updates = stored.select(content_id().alias("content_id"), *POSTING_FIELDS, "seq", "as_of")
-    target = target or new_run_dir(spark, "by-content-id")
-    merged = merge_by_key(spark, target, updates, ["content_id"], "seq")
+    merged = _merged(spark, updates, ["content_id"], "by-content-id", target, previous)
     return merged.select(*POSTING_FIELDS, "seq", "as_of")
 
 
-def latest_posting_by_link(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def latest_posting_by_link(
+    spark: SparkSession, root: str, target: str | None = None, previous: str | None = None
+) -> DataFrame:
     """Merge the stored rows into a table keyed by link, the latest sighting
     winning, with the number of rows seen per link. Rows without a link are
-    left out."""
+    left out; ``target`` and ``previous`` as in :func:`upsert_by_content_id`."""
     stored = read_table(spark, root, "job_data").where(F.col("job_link").isNotNull())
     updates = stored.withColumn("sightings", F.lit(1).cast("bigint"))
-    target = target or new_run_dir(spark, "latest-by-link")
-    merged = merge_by_key(spark, target, updates, ["job_link"], "seq", counts=["sightings"])
+    merged = _merged(spark, updates, ["job_link"], "latest-by-link", target, previous, ("sightings",))
     return merged.select(
         "job_link", "id", "job_title", "company_name", "address", "posted_time", "seq", "as_of", "sightings"
     )

@@ -1,6 +1,7 @@
 """Table scans, sinks and the shared work area."""
 
-from .sinks import append_rows, merge_by_key, read_current, write_messages
+from .postings import current_postings, load_postings, posting_view
+from .sinks import append_rows, merge_by_key, write_messages
 from .tables import SchemaMismatch, check_schema, ensure_table, read_table, scan_table, table_path
 from .workspace import materialize, new_run_dir, work_root
 
@@ -8,11 +9,13 @@ __all__ = [
     "SchemaMismatch",
     "append_rows",
     "check_schema",
+    "current_postings",
     "ensure_table",
+    "load_postings",
     "materialize",
     "merge_by_key",
     "new_run_dir",
-    "read_current",
+    "posting_view",
     "read_table",
     "scan_table",
     "table_path",

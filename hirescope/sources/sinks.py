@@ -1,39 +1,33 @@
-"""Sinks: appends, keyed merges and message publishing.
-
-Plain Parquet has no MERGE, so a keyed table is kept as numbered versions
-(``<target>/version=N``). A merge reads the newest committed version, combines
-it with the updates in one distributed aggregation, writes version N+1 and then
-records it as committed; readers take the newest committed version. A merge that
-fails half-way leaves the table as it was, and re-running it is safe. Merges into one table must run one at a time: two
-concurrent merges would both write the same next version.
-"""
+"""Sinks: appends, keyed merges and message publishing."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import commit, last_commit, table_exists
+from .tables import table_exists
 
 DEFAULT_TOPIC = "job_data"
 
 
-def append_rows(df: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Append ``df`` to the table stored at ``target``."""
-    df.write.mode("append").format(fmt).save(target)
-
-
-def path_exists(spark: SparkSession, target: str) -> bool:
-    """Whether a table is stored at ``target``."""
-    return table_exists(spark, target)
-
-
-def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest committed version of a keyed table, or None when there is none."""
-    version = last_commit(spark, target)
-    return None if version is None else spark.read.parquet(f"{target}/version={version}")
+def append_rows(
+    df: DataFrame,
+    target: str | None,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
+    options: dict[str, str] | None = None,
+) -> None:
+    """Append ``df`` to the table stored at ``target``, or with ``fmt='table'`` to
+    the catalog table of that name; either is created if absent."""
+    writer = df.write.mode("append").options(**(options or {}))
+    if fmt != "table":
+        writer.partitionBy(*partition_by).format(fmt).save(target)
+    elif df.sparkSession.catalog.tableExists(target):
+        df.select(*df.sparkSession.table(target).columns).write.insertInto(target)
+    else:
+        writer.partitionBy(*partition_by).saveAsTable(target)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str] = ()) -> DataFrame:
@@ -51,32 +45,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, counts: Seque
 
 
 def merge_by_key(
-    spark: SparkSession,
-    target: str,
-    updates: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    counts: Sequence[str] = (),
+    current: DataFrame | None, updates: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str] = ()
 ) -> DataFrame:
-    """Upsert ``updates`` into the keyed table at ``target``; the greatest
-    ``order`` wins per key. Columns named in ``counts`` are added up over all rows
-    ever merged; rows at or below a key's stored ``order`` were merged before and
-    don't count again. Returns the new version."""
-    version = last_commit(spark, target)
-    combined = updates
-    if version is not None:
-        current = spark.read.parquet(f"{target}/version={version}")
-        if counts:
-            merged_to = current.select(*keys, F.col(order).alias("_merged_to"))
-            updates = updates.join(merged_to, list(keys), "left")
-            new = F.col("_merged_to").isNull() | (F.col(order) > F.col("_merged_to"))
-            updates = updates.where(new).drop("_merged_to")
-        combined = current.unionByName(updates)
-    following = 0 if version is None else version + 1
-    path = f"{target}/version={following}"
-    latest_per_key(combined, keys, order, counts).write.mode("overwrite").parquet(path)
-    commit(spark, target, following)
-    return spark.read.parquet(path)
+    """``current`` with ``updates`` merged in: the greatest ``order`` wins per key.
+
+    Columns named in ``counts`` are added up over all rows ever merged; rows at or
+    below a key's ``order`` in ``current`` were merged before and don't count again.
+    """
+    if current is None:
+        return latest_per_key(updates, keys, order, counts)
+    if counts:
+        merged_to = current.select(*keys, F.col(order).alias("_merged_to"))
+        updates = updates.join(merged_to, list(keys), "left")
+        new = F.col("_merged_to").isNull() | (F.col(order) > F.col("_merged_to"))
+        updates = updates.where(new).drop("_merged_to")
+    return latest_per_key(current.unionByName(updates), keys, order, counts)
 
 
 def envelope(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

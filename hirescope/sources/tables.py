@@ -9,6 +9,7 @@ columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+import hashlib
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -74,6 +75,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(root, name), TABLES[name])
 
 
+def quoted_name(name: str) -> str:
+    """A catalog name such as ``namespace.table`` with each part quoted."""
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+
+
+def name_for(location: str, table: str) -> str:
+    """A catalog name for ``table`` in a namespace of its own for ``location``."""
+    return f"postings_{hashlib.sha1(location.encode()).hexdigest()[:10]}.{table}"
+
+
 def ensure_table(
     spark: SparkSession,
     name: str,
@@ -89,13 +100,12 @@ def ensure_table(
     """
     if location and table_exists(spark, location, fmt):
         check_schema(spark.read.format(fmt).load(location).schema, schema, location)
-    parts = [f"`{part.replace('`', '``')}`" for part in name.split(".")]
-    if len(parts) > 1:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(parts[:-1])}")
+    if "." in name:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted_name(name.rpartition('.')[0])}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     quoted = location.replace("\\", "\\\\").replace("'", "\\'") if location else None
     where = f" LOCATION '{quoted}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {'.'.join(parts)} ({columns}) USING {fmt}{where}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted_name(name)} ({columns}) USING {fmt}{where}")
     return spark.read.table(name)
 
 
@@ -120,21 +130,3 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return len(files) == 1 and unquote(files[0]["path"]).endswith(f"/{name}") and not unquote(files[0]["path"]).endswith(f"/{name}/{name}")
-
-
-def commit(spark: SparkSession, target: str, number: int) -> None:
-    """Record that version ``number`` of the data at ``target`` is complete. The
-    records stand beside the data, in ``<target>_commits``."""
-    row = spark.range(1).select(F.lit(number).cast("bigint").alias("number"))
-    row.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}_commits")
-
-
-def last_commit(spark: SparkSession, target: str) -> int | None:
-    """The highest version of ``target`` recorded as complete, or None."""
-    try:
-        commits = spark.read.schema("number bigint").parquet(f"{target.rstrip('/')}_commits")
-    except AnalysisException as err:
-        if (err.getCondition() or "") in _NO_TABLE:
-            return None
-        raise
-    return commits.agg(F.max("number")).first()[0]

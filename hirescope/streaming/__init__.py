@@ -1,10 +1,11 @@
 """Structured Streaming over the posting topic (see :mod:`hirescope.streaming.ingest`)."""
 
 from .ingest import (
-    compact_change_log,
+    archive_messages,
+    category_counts,
     dedup_stream_by_link,
     ingest_message_stream,
-    read_change_log,
+    new_openings,
     read_message_stream,
     stream_category_counts,
     stream_dedup_by_base_link,
@@ -15,10 +16,11 @@ from .ingest import (
 )
 
 __all__ = [
-    "compact_change_log",
+    "archive_messages",
+    "category_counts",
     "dedup_stream_by_link",
     "ingest_message_stream",
-    "read_change_log",
+    "new_openings",
     "read_message_stream",
     "stream_category_counts",
     "stream_dedup_by_base_link",

@@ -39,7 +39,7 @@ def test_scan_rejects_wrong_schema(spark, tmp_path):
 def test_upsert_by_content_id_is_idempotent(spark, odd, tmp_path):
     target = str(tmp_path / "t")
     once = _sorted(TB.upsert_by_content_id(spark, odd, target).collect())
-    twice = _sorted(TB.upsert_by_content_id(spark, odd, target).collect())
+    twice = _sorted(TB.upsert_by_content_id(spark, odd, previous=target).collect())
     assert once == twice
     stored = read_table(spark, odd, "job_data").collect()
     best = {}
@@ -60,14 +60,13 @@ def test_latest_by_link(spark, odd):
     assert got == {k: tuple(v) for k, v in want.items()}
 
 
-def test_merge_applies_updates_in_order(spark, tmp_path):
+def test_merge_applies_updates_in_order(spark):
     # Made-up rows: key "a" is updated by a later seq, key "b" is new.
     rows = [("a", 1, "old", date(2025, 1, 1)), ("a", 5, "new", date(2025, 1, 2)), ("b", 2, "b", date(2025, 1, 1))]
     first = spark.createDataFrame(rows[:1], "k string, seq long, v string, d date")
     later = spark.createDataFrame(rows[1:], "k string, seq long, v string, d date")
-    target = str(tmp_path / "m")
-    merge_by_key(spark, target, first, ["k"], "seq")
-    out = {r["k"]: r["v"] for r in merge_by_key(spark, target, later, ["k"], "seq").collect()}
+    merged = merge_by_key(merge_by_key(None, first, ["k"], "seq"), later, ["k"], "seq")
+    out = {r["k"]: r["v"] for r in merged.collect()}
     assert out == {"a": "new", "b": "b"}
 
 
