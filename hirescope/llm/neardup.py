@@ -12,17 +12,19 @@ Documents that agree in a whole band of registers are candidates. Every pair of
 candidates is settled: it is compared exactly, on the shingle multisets, or both
 are already in one class, or short bitmaps of the two prove that they differ too
 much. Large groups of candidates are dealt into blocks of pairs, so no task holds a
-whole group. There each text proposes the nearest texts of other classes first;
-while pairs stay open, classes are linked and more are proposed.
+whole group. First each text is compared with a few neighbours, which links most
+copies in time linear in the group. Then blocks propose the nearest pairs of texts
+in different classes; while pairs stay open, classes are linked and more are proposed.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import components
@@ -184,22 +186,54 @@ def _similar(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _neighbours(members: DataFrame, orders: int = 2) -> DataFrame:
+    """``u, v``: a few promising pairs of each text, from ``members (bucket, count,
+    text_key, bands)``.
+
+    Each text takes part in its two largest buckets. There it is paired with the next
+    text in the order of another band, so that pairs tend to share two bands. Parts of a
+    bucket hold about ``BLOCK`` texts and are dealt anew for each order."""
+    by_size = Window.partitionBy("text_key").orderBy(F.desc("count"), "bucket")
+    largest = members.withColumn("place", F.row_number().over(by_size)).where("place <= 2")
+    found = []
+    for k in range(orders):
+        other = F.get("bands", F.pmod(F.array_position("bands", F.col("bucket")) + 5 * k, F.size("bands")))
+        part = F.pmod(F.xxhash64("text_key", F.lit(k)), F.ceil(F.col("count") / BLOCK))
+        placed = largest.select("bucket", part.alias("part"), other.alias("other"), F.col("text_key").alias("u"))
+        after = F.lead("u").over(Window.partitionBy("bucket", "part").orderBy("other", "u"))
+        found.append(placed.select("u", after.alias("v")).where("v IS NOT NULL"))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def _nearest(members: DataFrame, threshold: float, nearest: int) -> DataFrame:
     """``bucket, u, v, more``: pairs that may be similar, from ``members (bucket,
-    count, text_key, component, total, bits)``.
-
-    In each block of pairs every text proposes the ``nearest`` texts of other
-    components. ``more`` tells that the block holds further such pairs."""
-    parts = F.ceil(F.col("count") / BLOCK)
-    own = members.withColumn("part", F.pmod(F.xxhash64("text_key"), parts))
-    dealt = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).select(
+    text_key, component, bands, total, bits)``.
+
+    Texts of a bucket's largest component meet only those outside it, in blocks of
+    pairs. Each block gives the ``nearest`` pairs of any two components. Pairs that share
+    an earlier band are left to that band. ``more`` tells that the block holds further
+    pairs."""
+    classes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = classes.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("inside"), F.sum("n").alias("all")
+    )
+    mixed = sizes.where("all > inside").select(
+        "bucket", "main", F.ceil((F.col("all") - F.col("inside")) / BLOCK).alias("outer"), F.ceil(F.col("inside") / BLOCK).alias("inner")
+    )
+    # Parts 0 to outer - 1 hold the texts outside the main component, the next ones those inside.
+    outside, place = F.col("component") != F.col("main"), F.xxhash64("text_key")
+    own = members.join(mixed, "bucket").withColumn(
+        "part", F.when(outside, F.pmod(place, F.col("outer"))).otherwise(F.col("outer") + F.pmod(place, F.col("inner")))
+    )
+    last = F.col("outer") + F.when(outside, F.col("inner")).otherwise(0) - 1
+    dealt = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).select(
         "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-        "part", "text_key", "component", "total", "bits",
+        "part", "text_key", "component", "bands", "total", "bits",
     )
 
     def propose(block: pa.Table) -> pa.Table:
         block = block.sort_by("text_key")
-        part = block.column("part").to_numpy()
+        part, bucket = block.column("part").to_numpy(), block.column("bucket")[0].as_py()
         low, high = block.column("low")[0].as_py(), block.column("high")[0].as_py()
         rows, columns = np.flatnonzero(part == low), np.flatnonzero(part == high)
         marks = np.frombuffer(b"".join(block.column("bits").to_pylist()), np.uint8).reshape(len(part), -1)
@@ -209,20 +243,27 @@ def _nearest(members: DataFrame, threshold: float, nearest: int) -> DataFrame:
         apart = filled[rows, None] + filled[columns] - 2 * (bits[rows] @ bits[columns].T)
         apart = np.maximum(apart, np.abs(total[rows, None] - total[columns]))
         limit = (total[rows, None] + total[columns]) * ((1 - threshold) / (1 + threshold)) + 1e-6
-        apart[(apart > limit) | (label[rows, None] == label[columns])] = np.inf
-        chosen = np.zeros(apart.shape, bool)
-        for axis in (0, 1):
-            first = np.take(np.argsort(apart, axis=axis, kind="stable"), np.arange(min(nearest, apart.shape[axis])), axis=axis)
-            np.put_along_axis(chosen, first, True, axis=axis)
-        possible = np.isfinite(apart)
-        u, v = np.nonzero(chosen & possible)
+        possible = (apart <= limit) & (label[rows, None] != label[columns])
+        if low == high:
+            possible &= rows[:, None] < columns
+        bands = block.column("bands").combine_chunks().flatten().to_numpy().reshape(len(part), -1)
+        for earlier in bands[:, : np.flatnonzero(bands[0] == bucket)[0]].T:
+            possible &= earlier[rows, None] != earlier[columns]
+        u, v = np.nonzero(possible)
+        ends = np.sort(np.stack((label[rows[u]], label[columns[v]])), axis=0)
+        order = np.lexsort((apart[u, v], ends[1], ends[0]))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(ends[:, order]) != 0).any(axis=0)
+        starts = np.flatnonzero(new)
+        rank = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
+        chosen = order[rank < nearest]
         keys = block.column("text_key")
         return pa.table(
             [
-                pa.array(np.full(len(u), block.column("bucket")[0].as_py(), np.int64)),
-                keys.take(pa.array(rows[u])),
-                keys.take(pa.array(columns[v])),
-                pa.array(np.full(len(u), bool((possible & ~chosen).any()))),
+                pa.array(np.full(len(chosen), bucket, np.int64)),
+                keys.take(pa.array(rows[u[chosen]])),
+                keys.take(pa.array(columns[v[chosen]])),
+                pa.array(np.full(len(chosen), len(chosen) < len(order))),
             ],
             ["bucket", "u", "v", "more"],
         )
@@ -257,27 +298,25 @@ def near_duplicates(
     few = met.where(F.col("count") <= FEW)
     others = few.select("bucket", F.col("text_key").alias("v"))
     found = few.select("bucket", F.col("text_key").alias("u")).join(others, "bucket").where("u < v")
-    members, nearest, round_no = met.where(F.col("count") > FEW), 4, 0
-    linked = spark.createDataFrame([], "text_key binary, component binary")
+    members = met.where(F.col("count") > FEW).join(texts.select("text_key", "bands"), "text_key")
+    near = _neighbours(members).unionByName(found.select("u", "v"))
+    linked, nearest, round_no, more = spark.createDataFrame([], "text_key binary, component binary"), 1, 0, True
     while True:
-        labelled = materialize(
-            members.join(linked, "text_key", "left").withColumn("component", F.coalesce("component", "text_key")),
-            f"{work}/members-{round_no}",
-        )
-        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-        still = labelled.join(mixed, "bucket", "left_semi").join(items.drop("items"), "text_key")
-        near = materialize(_nearest(still, threshold, nearest), f"{work}/near-{round_no}")
-        if round_no and near.isEmpty():
-            break
-        found = near.select("u", "v") if round_no else near.select("u", "v").unionByName(found.select("u", "v"))
-        pairs = found.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-        links = materialize(_similar(pairs, items, threshold).distinct(), f"{work}/links-{round_no}")
+        pairs = near.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+        links = materialize(_similar(pairs, items, threshold), f"{work}/links-{round_no}")
         ends = links.unionByName(linked.select(F.col("component").alias("u"), F.col("text_key").alias("v")))
         stars = components(ends, f"{work}/components-{round_no}").select(F.col("vertex").alias("text_key"), "component")
         linked = materialize(stars, f"{work}/linked-{round_no}")
-        members = members.join(near.where("more").select("bucket").distinct(), "bucket", "left_semi")
-        if near.where("more").isEmpty():
+        if not more:
+            break
+        labelled = members.join(linked, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+        still = materialize(labelled.join(items.drop("items"), "text_key"), f"{work}/members-{round_no}")
+        near = materialize(_nearest(still, threshold, nearest), f"{work}/near-{round_no}")
+        if near.isEmpty():
             break
+        # Where no block held further pairs, comparing these settles the bucket.
+        unsettled = near.where("more").select("bucket").distinct()
+        members, more = members.join(unsettled, "bucket", "left_semi"), not unsettled.isEmpty()
         nearest, round_no = nearest * 4, round_no + 1
     classes = materialize(
         texts.select("text_key", "first_id")
