@@ -66,14 +66,20 @@ def fit(
     chosen = domains.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = known.select("domain", F.explode(F.array_append(F.array_distinct(words_of("text")), F.lit(""))).alias("word"))
-    names = sorted(r["domain"] for r in chosen.select("domain").distinct().collect())
+    labelled = sorted(r["domain"] for r in chosen.select("domain").distinct().collect())
     counts = found.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), *(F.count_if(F.col("domain") == name).alias(f"n{i}") for i, name in enumerate(names))
+        F.count(F.lit(1)).alias("n"), *(F.count_if(F.col("domain") == name).alias(f"c{i}") for i, name in enumerate(labelled))
     )
+    counts = materialize(counts, f"{new_run_dir(docs.sparkSession, 'mixing-words')}/counts")
     # Every document also holds the empty word once, which counts the documents.
     total = counts.where("word = ''").first()
     if total is None:
         return Classifier({}, [], {})
+    # A label whose documents aren't in the table makes no domain.
+    present = [i for i in range(len(labelled)) if total[f"c{i}"]]
+    names = [labelled[i] for i in present]
+    counts = counts.select("word", "n", *(F.col(f"c{i}").alias(f"n{k}") for k, i in enumerate(present)))
+    total = counts.where("word = ''").first()
     kept: dict[str, list[float]] = {}
     for i, name in enumerate(names):
         share = total[f"n{i}"] / total["n"]
@@ -123,7 +129,7 @@ def solve_rates(members: DataFrame, targets: dict[str, float], anchor: str, roun
     """The rate of each row of ``members (n_tokens, p_<domain>...)``.
 
     The corpus size is set by ``anchor``, which keeps all its tokens; another
-    domain gets its share of that size, or all it has when it is short. Steps
+    domain gets its share of that size, with rates above 1 when it is short. Steps
     use the metric of the domains' Gram matrix, in which the problem is round,
     and stop when every domain is within 0.01 % of the corpus size.
     """
@@ -142,7 +148,7 @@ def solve_rates(members: DataFrame, targets: dict[str, float], anchor: str, roun
             gram[i, j] = gram[j, i] = value
         if goal is None:
             size = totals[names.index(anchor)] / targets[anchor]
-            goal = np.minimum([targets[name] * size for name in names], totals)
+            goal = np.array([targets[name] * size for name in names])
         error = totals - goal
         if np.abs(error).max() <= 1e-4 * max(1.0, goal.sum()):
             break
@@ -157,8 +163,11 @@ def mixing_rates(
     """``doc_id, n_tokens, p_<domain>..., rate`` for every row of ``docs``.
 
     ``rate`` is the expected number of times that a document enters the mixed
-    corpus. Domains that no labelled document has are left out. Without any
-    labelled document, or without the anchor domain, all rates are 1.
+    corpus; above 1 it enters more than once. Domains that no labelled document of
+    ``docs`` has are left out. Without any, or without the anchor domain, all rates
+    are 1. Without a word that tells domains apart, all documents have the same
+    probabilities and rates, so the shares stay as they are. Rows that share a
+    ``doc_id`` each count and each get a row.
     """
     model = fit(docs, domains)
     goals = {name: share for name, share in targets.items() if name in model.priors}
@@ -170,7 +179,8 @@ def mixing_rates(
 
 def mix_documents(docs: DataFrame, domains: DataFrame, targets: dict[str, float] = TARGETS, anchor: str = "good") -> DataFrame:
     """``docs`` thinned to the target mix: each row stays with the probability
-    its rate gives (1 or more: always), drawn from its hashed id."""
+    its rate gives, drawn from its hashed id. No document is repeated: one with a rate
+    above 1 stays once, so a domain that is too small keeps all it has."""
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
     dropped = mixing_rates(docs, domains, targets, anchor).where(draw >= F.col("rate")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -164,6 +164,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, rounds: int =
         .join(chosen, "doc_id")
         .select("good", "text")
         .mapInArrow(_counted, "good boolean, features array<int>, values array<float>")
+        # The same order however the rows lie in files, as every fifth is set aside.
+        .orderBy(F.xxhash64("features", "values"), "good")
         .toArrow()
     )
     y = rows.column("good").to_numpy(zero_copy_only=False).astype(bool)

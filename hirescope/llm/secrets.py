@@ -77,7 +77,9 @@ def ordinary_strings(docs: DataFrame, limit: int = 20_000) -> DataFrame:
                 found.update(re.findall(r"[A-Za-z_-]{8,}", text))
             yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["value"])
 
-    chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(limit // 10)
+    # Only ids are put in order; the chosen documents' texts stay where they are.
+    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit // 10)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").select("text")
     return chosen.mapInArrow(words, "value string").distinct().orderBy(F.xxhash64("value"), "value").limit(limit)
 
 

@@ -213,6 +213,29 @@ def test_mixing_reaches_its_targets(spark):
     assert {r["rate"] for r in mixing.mixing_rates(docs, domains.limit(0)).collect()} == {1.0}
 
 
+def test_mixing_with_a_short_and_an_absent_domain(spark):
+    kinds = ["good"] * 200 + ["low"] * 60
+    words = {"good": "ka lo mi", "low": "buy now cheap"}
+    texts = [f"{prose(i, 40)} {' '.join(random.Random(i).choices(words[k].split(), k=6))}" for i, k in enumerate(kinds)]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in enumerate(texts)], "doc_id int, text string, domain string, n int")
+    labels = [(i, k) for i, k in enumerate(kinds)]
+    model = mixing.fit(docs, spark.createDataFrame([*labels, (900, "toxic")], "doc_id int, domain string"), most=0.9)
+    assert set(model.priors) == {"good", "low"}
+    members = mixing.with_posteriors(docs, model)
+    rows = members.withColumn("rate", mixing.solve_rates(members, {"good": 0.5, "low": 0.5}, "good")).collect()
+    totals = [sum(r["rate"] * r["n_tokens"] * r[f"p_{k}"] for r in rows) for k in ("good", "low")]
+    assert totals[1] / sum(totals) == pytest.approx(0.5, abs=0.01) and max(r["rate"] for r in rows) > 2
+    # The anchor's only labels belong to other documents.
+    absent = spark.createDataFrame([(900 + i, "good") for i in range(9)] + labels[200:], "doc_id int, domain string")
+    assert {r["rate"] for r in mixing.mixing_rates(docs, absent).collect()} == {1.0}
+    assert mixing.mix_documents(docs, absent).count() == len(texts)
+    assert mixing.mix_documents(docs.limit(0), absent).collect() == []
+    # No word tells these apart.
+    same = spark.createDataFrame([(i, "one text") for i in range(20)], "doc_id int, text string")
+    halves = spark.createDataFrame([(i, "good" if i % 2 else "low") for i in range(20)], "doc_id int, domain string")
+    assert len({r["rate"] for r in mixing.mixing_rates(same, halves).collect()}) == 1
+
+
 def test_licences(frame):
     texts = [
         "Released under the MIT License. Or the mit-license; GNU General Public License too.",
