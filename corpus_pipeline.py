@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes the documents that the stage before it kept, and its result is
-written as Parquet before the next one starts, so a failed run resumes from the
-last finished stage's table.
+written as Parquet before the next one starts, so losing an executor repeats no
+earlier stage. Every run works in a folder of its own and starts from the documents.
+
+NULL, empty and very short texts fail the quality rules. Of repeated rows one stays.
 """
 
 from __future__ import annotations
