@@ -8,6 +8,7 @@ part of them that the fit did not see.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -115,13 +116,14 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _logistic(x: list[np.ndarray], v: list[np.ndarray], y: np.ndarray, rounds: int) -> tuple[np.ndarray, float]:
     """Weights of a ridge-penalised logistic regression with balanced classes."""
+    # 32-bit numbers: these arrays are the most that fitting holds on the Spark driver.
     at, value = np.concatenate(x), np.concatenate(v)
-    rows = np.repeat(np.arange(len(y)), [len(i) for i in x])
+    rows = np.repeat(np.arange(len(y), dtype=np.int32), [len(i) for i in x])
     size = 2 << BITS
     share = np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum()))
     # Frequent features would otherwise take over: each is scaled by its own spread.
     scale = 1 / np.sqrt(np.bincount(at, value * value * share[rows], size) + 1e-6)
-    value = value * scale[at]
+    value *= scale[at]
     w, bias, move, seen = np.zeros(size), 0.0, np.zeros(size + 1), np.full(size + 1, 1e-8)
     for k in range(1, rounds + 1):
         z = np.bincount(rows, value * w[at], len(y)) + bias
@@ -164,15 +166,15 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, rounds: int =
         .join(chosen, "doc_id")
         .select("good", "text")
         .mapInArrow(_counted, "good boolean, features array<int>, values array<float>")
-        # The same order however the rows lie in files, as every fifth is set aside.
-        .orderBy(F.xxhash64("features", "values"), "good")
         .toArrow()
     )
     y = rows.column("good").to_numpy(zero_copy_only=False).astype(bool)
     if y.all() or not y.any():
         return None
-    x = [np.asarray(i.values) for i in rows.column("features")]
-    v = [np.asarray(i.values, np.float64) for i in rows.column("values")]
+    x, v = ([np.asarray(i.values) for i in rows.column(c)] for c in ("features", "values"))
+    # The same order however the rows lie in files, as every fifth is set aside.
+    order = np.lexsort((y, [zlib.crc32(i) for i in v], [zlib.crc32(i) for i in x]))
+    x, v, y = [x[i] for i in order], [v[i] for i in order], y[order]
     held = np.arange(len(y)) % 5 == 0
     pick = lambda items, mask: [i for i, m in zip(items, mask) if m]
     if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
