@@ -21,7 +21,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.workspace import materialize
+from ..sources.workspace import materialize, new_run_dir
 
 
 def _ceil_times(n, t: Fraction):
@@ -38,6 +38,8 @@ def similar_set_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
     t = Fraction(threshold).limit_denominator(10_000)
     tokens = sets.select("set_id", F.size("tokens").alias("n"), F.explode("tokens").alias("tok"))
     freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    # Written out, the counts leave the join free to split a common token's sets over tasks.
+    freq = materialize(freq, f"{new_run_dir(sets.sparkSession, 'token-frequencies')}/tokens")
     ranked = tokens.join(freq, "tok").groupBy("set_id", "n").agg(
         F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("ordered")
     )
