@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import content_id
 from ..operators.cleaning import repair_postings
+from ..operators.history import posting_versions
 from ..schemas import POSTING_FIELDS, STORED_POSTING
+from ..sources.postings import current_postings, load_postings
 from ..sources.sinks import merge_by_key
 from ..sources.tables import check_schema, ensure_table, name_for, read_table, table_path
 from ..sources.workspace import materialize, new_run_dir
@@ -43,6 +45,20 @@ def repair_stored_postings(spark: SparkSession, root: str, target: str | None =
     return repaired
 
 
+def posting_history(
+    spark: SparkSession, root: str, table: str | None = None, target: str | None = None
+) -> DataFrame:
+    """What each posting showed, from when to when.
+
+    The stored postings are loaded into the posting table at ``table``, which may hold
+    earlier loads, and the history of all its sightings is written to ``target``. So
+    loading later sightings afterwards gives the same history as one load."""
+    run = new_run_dir(spark, "posting-history")
+    table = table or f"{run}/postings"
+    load_postings(read_table(spark, root, "job_data"), table)
+    return materialize(posting_versions(current_postings(spark, table)), target or f"{run}/history")
+
+
 def _merged(
     spark: SparkSession, updates: DataFrame, keys: list[str], label: str, target: str | None, previous: str | None,
     counts: tuple[str, ...] = (),
