@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.workspace import materialize, new_run_dir
 from . import text as T
 
 ORDER = 3
@@ -92,16 +93,21 @@ def count_contexts(docs: DataFrame) -> DataFrame:
     )
 
 
-def compile_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
-    """Code lengths from each language's grams and their counts."""
+def compile_model(
+    counts: dict[str, tuple[np.ndarray, np.ndarray]],
+    shorter: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] | None = None,
+) -> Model:
+    """Code lengths from each language's grams and their counts. ``shorter`` has the
+    counts for contexts of each lower order; without it they are summed from the grams."""
     languages = sorted(counts)
     levels: list[Level] = []
     for order in range(ORDER + 1):
         mask = np.int64((1 << 8 * (order + 1)) - 1)
         own = []
         for lang in languages:
-            keys, at = np.unique(counts[lang][0] & mask, return_inverse=True)
-            own.append((keys, np.bincount(at, counts[lang][1])))
+            grams, n = shorter[lang, order] if shorter and order < ORDER else counts[lang]
+            keys, at = np.unique(grams & mask, return_inverse=True)
+            own.append((keys, np.bincount(at, n)))
         keys = np.unique(np.concatenate([k for k, _ in own]))
         contexts = np.unique(keys >> 8)
         parent = np.searchsorted(contexts, keys >> 8)
@@ -141,18 +147,26 @@ def code_lengths(levels: list[Level], grams: np.ndarray, languages: int) -> np.n
     return bits
 
 
-def fit(docs: DataFrame, grams: int = 100_000) -> Model | None:
+def fit(docs: DataFrame, grams: int = 400_000) -> Model | None:
     """A model of ``docs (text, lang)``; rows without a language are ignored.
 
-    All texts are counted; each language keeps its ``grams`` most frequent
-    4-byte grams, which bounds the model. Returns None without any text."""
+    All texts are counted, once. Contexts of up to two bytes keep all their counts;
+    of the longest ones each language keeps the ``grams`` most frequent grams, which
+    bounds the model. Returns None without any text."""
     known = count_contexts(docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()))
-    counts = {}
-    for row in known.select("lang").distinct().collect():
-        own = known.where(F.col("lang") == row["lang"]).orderBy(F.desc("n"), "gram").limit(grams)
-        table = own.select("gram", "n").toArrow()
-        counts[row["lang"]] = (table.column("gram").to_numpy(), table.column("n").to_numpy())
-    return compile_model(counts) if counts else None
+    known = materialize(known, f"{new_run_dir(docs.sparkSession, 'language-counts')}/grams")
+    cuts = F.array(*[F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)) for order in range(ORDER)])
+    parts = known.select("lang", "n", F.posexplode(cuts).alias("order", "gram")).groupBy("lang", "order", "gram")
+    table = parts.agg(F.sum("n").alias("n")).toArrow()
+    langs, order = np.array(table.column("lang").to_pylist(), object), table.column("order").to_numpy()
+    counts, shorter = {}, {}
+    for lang in sorted(set(langs.tolist())):
+        for k in range(ORDER):
+            own = pa.array(np.flatnonzero((langs == lang) & (order == k)))
+            shorter[lang, k] = tuple(table.column(c).take(own).to_numpy() for c in ("gram", "n"))
+        longest = known.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(grams).toArrow()
+        counts[lang] = tuple(longest.column(c).to_numpy() for c in ("gram", "n"))
+    return compile_model(counts, shorter) if counts else None
 
 
 def identify(docs: DataFrame, model: Model | None) -> DataFrame:

@@ -186,6 +186,22 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, language.fit(docs.limit(0))).collect()} == {"und"}
 
 
+def test_short_contexts_count_all_texts(spark):
+    sounds = {"a": "ka lo mi ter", "b": "sun vex ble od"}
+    rows = [(i, prose(i, 40, sounds[lang]), lang) for i, lang in enumerate(list(sounds) * 10)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id int, text string, lang string")
+    whole, cut = language.fit(docs), language.fit(docs, grams=30)
+    for k in range(language.ORDER):
+        for one, other in zip(whole.levels[k], cut.levels[k]):
+            assert np.array_equal(one, other)
+    assert len(cut.levels[-1].keys) < len(whole.levels[-1].keys)
+    letters = collections.Counter(b for _, text, lang in [*rows, rows[0]] if lang == "a" for b in text.lower().encode())
+    total, distinct = letters.total(), len(letters)
+    at = np.searchsorted(whole.levels[0].keys, ord("k"))
+    assert whole.levels[0].bits[at, 0] == pytest.approx(-np.log2(letters[ord("k")] / (total + distinct)), abs=1e-4)
+    assert {r["lang_pred"] for r in language.identify(docs.where("lang = 'a'"), cut).collect()} == {"a"}
+
+
 def test_code_lengths_are_probabilities():
     letters = np.random.default_rng(4).integers(97, 110, (500, 4)) << np.array([24, 16, 8, 0])
     grams = np.unique(letters.sum(axis=1))
