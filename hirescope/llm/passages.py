@@ -1,7 +1,7 @@
 """Passages repeated across documents, found by hashing sentence lines.
 
-Texts are cut into units: lines, and the sentences inside a line, so that a
-passage pasted into the middle of a line is seen too. Units are compared
+Texts are cut into units: lines, and the clauses inside a line, so that a passage
+pasted into the middle of a line or sentence is seen too. Units are compared
 without case, punctuation and white space. All units are grouped by digest over
 the whole corpus; the occurrence in the document with the smallest id stays, all
 later ones are repeats. Repeated units that follow one another form a passage,
@@ -10,6 +10,7 @@ reported with its offsets in the original text when it is long enough.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,8 +22,30 @@ from ..sources.workspace import materialize, new_run_dir
 from . import text as T
 
 _LETTERS = T.byte_table(T.PUNCTUATION, lower=True)
-_STOPS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
 _SPACES = np.isin(np.arange(256), np.frombuffer(T.SPACE, np.uint8))
+#: What ends a clause before white space, also when quotes, brackets or symbols follow.
+_STOPS = np.isin(np.arange(256), np.frombuffer(b".!?,;:", np.uint8))
+_CLOSERS = np.isin(np.arange(256), np.frombuffer(T.PUNCTUATION, np.uint8)) & ~_STOPS & ~_SPACES
+_QUOTES = "”’»›"
+#: Stops that need no white space behind them.
+_WIDE_STOPS = "。！？，；：、．｡।॥؟،؛۔…"
+_MARKS = re.compile(f"{'|'.join(_QUOTES)}|({'|'.join(_WIDE_STOPS)})".encode())
+
+
+def _unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where units begin: at texts, lines, and behind the stops inside a line."""
+    closers = _CLOSERS[data]
+    begins = np.zeros(len(data) + 1, bool)
+    if (data >= 0xC2).any():
+        raw = data.tobytes()
+        for mark in _MARKS.finditer(raw):
+            closers[mark.start() : mark.end()] = True
+            begins[mark.end()] |= mark[1] is not None
+    # The last byte up to each one that isn't a closing mark.
+    solid = np.maximum.accumulate(np.where(closers, 0, np.arange(len(data))))
+    begins[1:-1] |= (data[:-1] == 10) | (_SPACES[data[1:]] & _STOPS[data[solid[:-1]]])
+    begins[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(begins[:-1])
 
 
 def text_units(docs: DataFrame, min_words: int = 4) -> DataFrame:
@@ -36,10 +59,7 @@ def text_units(docs: DataFrame, min_words: int = 4) -> DataFrame:
             data, offsets = T.buffer(batch.column("text"))
             if not len(data):
                 continue
-            begins = np.zeros(len(data), bool)
-            begins[1:] = (data[:-1] == 10) | (_SPACES[data[1:]] & _STOPS[data[:-1]])
-            begins[offsets[:-1][np.diff(offsets) > 0]] = True
-            start = np.flatnonzero(begins)
+            start = _unit_starts(data, offsets)
             letters = _LETTERS[data]
             word_start, _ = T.runs(letters != 0, offsets)
             short = np.diff(np.searchsorted(word_start, np.append(start, len(data)))) < min_words
@@ -109,13 +129,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without the given passages; ``removed`` lists their original
-    ``start`` and ``end``. All rows stay, also those left without text."""
+    ``start`` and ``end``, in place of any such column before. All rows stay, also
+    those left without text."""
     spans = passages.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
     begins = F.concat(F.array(F.lit(0)), F.transform("removed", lambda span: span["end"].cast("int")))
     ends = F.concat(F.transform("removed", lambda span: span["start"].cast("int")), F.array(F.length("text")))
     parts = F.zip_with(begins, ends, lambda begin, end: F.substring("text", begin + 1, end - begin))
     kept = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(parts, ""))
-    return docs.join(spans, "doc_id", "left").withColumn("text", kept)
+    return docs.drop("removed").join(spans, "doc_id", "left").withColumn("text", kept)
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -125,6 +125,19 @@ def test_repeated_passages_are_removed_with_their_offsets(frame):
     assert [tuple(s) for s in cleaned[1]["removed"]] == [(r["start"], r["end"]) for r in found if r["doc_id"] == 1]
 
 
+@pytest.mark.parametrize("stop", [". ", ".” ", '!") ', ".%%% ", "。", "؟", ", ", "\n"])
+def test_passages_inside_longer_sentences(frame, stop):
+    # Made-up sentences without any other stops around and inside the passage.
+    plain = [prose(k, 40).replace(".", "") for k in range(6)]
+    passage = plain[0] + stop
+    texts = [f"{plain[k]}{stop}{passage}{plain[k + 1]}" for k in (1, 3)]
+    docs = frame(texts).withColumn("removed", F.lit("earlier"))
+    (found,) = passages.repeated_passages(docs).collect()
+    assert found["doc_id"] == 1 and texts[1][found["start"] : found["end"]].strip() == passage.strip()
+    cleaned = passages.remove_passages(docs, passages.repeated_passages(docs)).where("doc_id = 1").first()
+    assert plain[0] not in cleaned["text"] and plain[3] in cleaned["text"] and len(cleaned["removed"]) == 1
+
+
 def test_text_probability(frame, tmp_path):
     import os
 
