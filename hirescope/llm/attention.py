@@ -134,14 +134,31 @@ def log_probabilities(
     return total, start
 
 
+class Training:
+    """Weights in training and the running means of their gradients (Adam)."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.steps = 0
+        self.weights = {name: value.copy() for name, value in weights.items()}
+        self.mean = {name: np.zeros_like(value) for name, value in weights.items()}
+        self.square = {name: np.zeros_like(value) for name, value in weights.items()}
+
+
+def _row_sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` rows the sum of the ``values`` that belong to it."""
+    width = values.shape[1]
+    places = (rows[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(places, values.ravel(), n * width).reshape(n, width).astype(np.float32)
+
+
 def train(
-    w: dict[str, np.ndarray], tree: Tree, seen: np.ndarray, targets: np.ndarray, first: np.ndarray, batch: int = 256, rate: float = 0.01
-) -> dict[str, np.ndarray]:
+    state: Training, tree: Tree, seen: np.ndarray, targets: np.ndarray, first: np.ndarray, batch: int = 256, rate: float = 0.01
+) -> None:
     """One pass of Adam over the windows; targets below 0 are left out."""
-    w = {name: value.copy() for name, value in w.items()}
-    mean = {name: np.zeros_like(value) for name, value in w.items()}
-    square = {name: np.zeros_like(value) for name, value in w.items()}
-    for step, a in enumerate(range(0, len(seen), batch), 1):
+    w, mean, square = state.weights, state.mean, state.square
+    for a in range(0, len(seen), batch):
+        state.steps += 1
+        step = state.steps
         part = slice(a, a + batch)
         x, goal = seen[part], targets[part].ravel()
         q, k, v, share, hidden = _attend(w, x, first[part])
@@ -149,8 +166,8 @@ def train(
         z = np.clip(flat @ w["out"] + w["bias"], -12, 12)
         nodes, sign = tree.node[goal], tree.sign[goal] * (goal >= 0)[:, None]
         slope = -sign / (1 + np.exp(np.take_along_axis(z, nodes, axis=1) * sign)) / max(1, (goal >= 0).sum())
-        error = np.zeros_like(z)
-        np.add.at(error, (np.arange(len(z))[:, None], nodes), slope)
+        places = nodes + np.arange(0, z.size, _NODES)[:, None]
+        error = np.bincount(places.ravel(), slope.ravel(), z.size).reshape(z.shape).astype(np.float32)
         up = (error @ w["out"].T).reshape(hidden.shape)
         to_share = np.matmul(up, v.transpose(0, 2, 1))
         to_score = share * (to_share - (to_share * share).sum(axis=2, keepdims=True))
@@ -162,10 +179,8 @@ def train(
             ("key", x.ravel(), np.matmul(to_score.transpose(0, 2, 1), q)),
             ("value", x.ravel(), np.matmul(share.transpose(0, 2, 1), up)),
         ):
-            grads[name] = np.zeros_like(w[name])
-            np.add.at(grads[name], at, value.reshape(-1, WIDTH))
+            grads[name] = _row_sums(at, value.reshape(-1, WIDTH), INPUTS)
         for name, g in grads.items():
             mean[name] = 0.9 * mean[name] + 0.1 * g
             square[name] = 0.99 * square[name] + 0.01 * g * g
             w[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-    return w

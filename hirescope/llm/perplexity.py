@@ -129,7 +129,7 @@ def _averaged(parts: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.
     return {name: part.reshape(w.shape).astype(np.float32) for (name, w), part in zip(weights.items(), np.split(flat, cuts))}
 
 
-def fit(docs: DataFrame, vocabulary: str, work: str, rounds: int = 2) -> Model:
+def fit(docs: DataFrame, vocabulary: str, work: str, rounds: int = 1) -> Model:
     """An attention model of ``docs (text)``, trained where the windows are."""
     windows = materialize(training_windows(docs, vocabulary), f"{work}/windows")
     tokenizer = subwords(vocabulary).tokenizer
@@ -156,14 +156,15 @@ def fit(docs: DataFrame, vocabulary: str, work: str, rounds: int = 2) -> Model:
     model = Model(tree, inputs, A.initial_weights(tree.bias), vocabulary)
     for turn in range(rounds):
 
-        def learn(batches: Iterable[pa.RecordBatch], model: Model = model, rate: float = 0.01 / (turn + 1)) -> Iterator[pa.RecordBatch]:
-            weights, n = model.weights, 0
+        def learn(batches: Iterable[pa.RecordBatch], model: Model = model, rate: float = 0.03 / (turn + 1)) -> Iterator[pa.RecordBatch]:
+            state, n = A.Training(model.weights), 0
             for batch in batches:
                 rows = batch.column("ids").to_pylist()
                 if rows:
-                    weights, n = A.train(weights, model.tree, *_samples(rows, model), rate=rate), n + len(rows)
+                    A.train(state, model.tree, *_samples(rows, model), rate=rate)
+                    n += len(rows)
             if n:
-                flat = np.concatenate([w.ravel() for w in weights.values()]).astype(np.float32).tobytes()
+                flat = np.concatenate([w.ravel() for w in state.weights.values()]).astype(np.float32).tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([flat], pa.binary())], ["n", "weights"])
 
         model = model._replace(weights=_averaged(windows.mapInArrow(learn, "n bigint, weights binary"), model.weights))
