@@ -17,6 +17,8 @@ import numpy as np
 
 STEP, BACK, WIDTH, LEVELS, INPUTS = 8, 8, 16, 6, 2048
 _NODES = 1 << LEVELS
+#: After so many steps of training, their size begins to shrink.
+SETTLE = 100
 
 
 class Tree(NamedTuple):
@@ -80,13 +82,18 @@ def initial_weights(bias: np.ndarray, seed: int = 3) -> dict[str, np.ndarray]:
 _ALLOWED = np.arange(BACK + STEP)[None, :] <= np.arange(STEP)[:, None] + BACK
 
 
+def _masked(near: np.ndarray) -> np.ndarray:
+    """``near`` where a token may look, minus infinity elsewhere."""
+    return np.where(_ALLOWED, near, -np.inf).astype(np.float32)
+
+
 def _attend(w: dict[str, np.ndarray], seen: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
     """``seen``: inputs of each window (windows, BACK + STEP); ``first``: windows
     without anything before their block. Returns what the gradient needs too."""
     q, k, v = w["query"][seen[:, BACK:]], w["key"][seen], w["value"][seen]
-    score = np.matmul(q, k.transpose(0, 2, 1)) + np.where(_ALLOWED, w["near"], -60)
-    score[first, :, :BACK] = -60
-    share = np.exp(np.minimum(score, 40))
+    score = np.matmul(q, k.transpose(0, 2, 1)) + _masked(w["near"])
+    score[first, :, :BACK] = -np.inf
+    share = np.exp(score - score.max(axis=2, keepdims=True))
     share /= share.sum(axis=2, keepdims=True)
     return q, k, v, share, np.matmul(share, v) + w["last"][seen[:, BACK:]]
 
@@ -100,7 +107,7 @@ def log_probabilities(
     before it unless ``first`` marks it as a text's beginning."""
     total, start = np.zeros(targets.shape), np.zeros(targets.shape)
     before = np.concatenate((np.zeros_like(inputs[:1]), inputs[:-1]))
-    near = np.where(_ALLOWED, w["near"], -60).astype(np.float32)
+    near = _masked(w["near"])
     # Columns of ones gather each row's total attention and add the output's bias.
     values = np.concatenate((w["value"], np.ones((INPUTS, 1), np.float32)), axis=1)
     last = np.concatenate((w["last"], np.zeros((INPUTS, 1), np.float32)), axis=1)
@@ -113,8 +120,9 @@ def log_probabilities(
         seen = np.concatenate((before[a : a + batch], own), axis=1)
         score = np.matmul(w["query"].take(own, axis=0), w["key"].take(seen, axis=0).transpose(0, 2, 1))
         score += near
-        score[first[a : a + batch], :, :BACK] = -60
-        np.exp(np.minimum(score, 40, out=score), out=score)
+        score[first[a : a + batch], :, :BACK] = -np.inf
+        score -= score.max(axis=2, keepdims=True)
+        np.exp(score, out=score)
         hidden = np.matmul(score, values.take(seen, axis=0)).reshape(-1, WIDTH + 1)
         hidden /= hidden[:, WIDTH:].copy()
         hidden += last.take(own.ravel(), axis=0)
@@ -154,7 +162,10 @@ def _row_sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 def train(
     state: Training, tree: Tree, seen: np.ndarray, targets: np.ndarray, first: np.ndarray, batch: int = 256, rate: float = 0.01
 ) -> None:
-    """One pass of Adam over the windows; targets below 0 are left out."""
+    """One pass of Adam over the windows; targets below 0 are left out.
+
+    Steps shrink with the root of their number, so weights settle however much
+    text a task holds."""
     w, mean, square = state.weights, state.mean, state.square
     for a in range(0, len(seen), batch):
         state.steps += 1
@@ -183,4 +194,4 @@ def train(
         for name, g in grads.items():
             mean[name] = 0.9 * mean[name] + 0.1 * g
             square[name] = 0.99 * square[name] + 0.01 * g * g
-            w[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+            w[name] -= rate / np.sqrt(1 + step / SETTLE) * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)

@@ -171,6 +171,27 @@ def test_training_windows_cover_whole_texts(frame):
     assert (windows[:, 0] == -1).sum() == len(texts)
 
 
+@pytest.mark.parametrize("size", [-12, 12])
+def test_attention_stays_finite_with_large_weights(size):
+    draw = np.random.default_rng(7)
+    tree = attention.build_tree(draw.integers(1, 50, 300).astype(float), np.arange(300) % 3 == 0)
+    weights = attention.initial_weights(tree.bias)
+    # Every token's attention to every other is far below or above what an exponential can hold.
+    weights["query"][:], weights["key"][:] = abs(size), size
+    seen, goals = draw.integers(0, 300, (64, attention.BACK + attention.STEP)), draw.integers(0, 300, (64, attention.STEP))
+    state = attention.Training(weights)
+    attention.train(state, tree, seen, goals, np.arange(64) % 4 == 0)
+    assert all(np.isfinite(w).all() for w in state.weights.values())
+    inputs, first = seen[:, attention.BACK :], np.arange(64) % 4 == 0
+    total, start = attention.log_probabilities(weights, tree, inputs, goals, first)
+    assert np.isfinite(total).all() and np.isfinite(start).all()
+    # What follows a token stays hidden from it.
+    changed = inputs.copy()
+    changed[-1, -1] += 1
+    again = attention.log_probabilities(weights, tree, changed, goals, first)[0]
+    assert np.array_equal(again[-1, :-1], total[-1, :-1])
+
+
 def test_attention_reads_only_what_stands_before():
     draw = np.random.default_rng(5)
     tree = attention.build_tree(draw.integers(0, 50, 300).astype(float), np.arange(300) % 3 == 0)
