@@ -210,9 +210,9 @@ def _nearest(members: DataFrame, threshold: float, nearest: int) -> DataFrame:
     text_key, component, bands, total, bits)``.
 
     Texts of a bucket's largest component meet only those outside it, in blocks of
-    pairs. Each block gives the ``nearest`` pairs of any two components. Pairs that share
-    an earlier band are left to that band. ``more`` tells that the block holds further
-    pairs."""
+    pairs. A block gives all its pairs if they are no more than its texts, else the
+    ``nearest`` ones of any two components. Pairs that share an earlier band are left to
+    that band. ``more`` tells that the block holds further pairs."""
     classes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     sizes = classes.groupBy("bucket").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("inside"), F.sum("n").alias("all")
@@ -256,7 +256,7 @@ def _nearest(members: DataFrame, threshold: float, nearest: int) -> DataFrame:
         new[1:] = (np.diff(ends[:, order]) != 0).any(axis=0)
         starts = np.flatnonzero(new)
         rank = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
-        chosen = order[rank < nearest]
+        chosen = order if len(order) <= len(part) else order[rank < nearest]
         keys = block.column("text_key")
         return pa.table(
             [

@@ -12,10 +12,10 @@ Each round applies two steps to the edge list, written as (smaller, larger):
 Both steps keep the components and only emit as many edges as there were
 neighbours, so a vertex with a very large neighbourhood never produces pairs
 of its neighbours. The edges converge to one star per component, centred on
-its smallest vertex, in O(log^2 n) rounds; the loop runs until a round changes
-nothing. Edges are written to the work area each round, so lineage stays one
-round long. The smallest neighbour per vertex is written before it is joined
-back: adaptive execution can then split the join at a hot vertex.
+its smallest vertex, in O(log^2 n) rounds; the loop runs until they do. Edges
+are written to the work area each round, so lineage stays one round long. The
+smallest neighbour per vertex is written before it is joined back: adaptive
+execution can then split the join at a hot vertex.
 """
 
 from __future__ import annotations
@@ -31,12 +31,7 @@ _NODE, _GROUP = "0", "1"
 def _large_star(edges: DataFrame, path: str) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), path)
-    return (
-        both.where(F.col("v") > F.col("u"))
-        .join(smallest, "u")
-        .select(F.col("m").alias("u"), F.col("v"))
-        .distinct()
-    )
+    return both.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("m").alias("u"), F.col("v"))
 
 
 def _small_star(edges: DataFrame, path: str) -> DataFrame:
@@ -50,10 +45,13 @@ def _small_star(edges: DataFrame, path: str) -> DataFrame:
     )
 
 
-def _state(edges: DataFrame) -> tuple:
-    """A summary that differs between different edge lists."""
-    key = F.xxhash64("u", "v").cast("decimal(38,0)")
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(key), F.sum(key % 1_000_003)).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every larger end of the distinct ``edges`` has one edge and is no smaller end."""
+    ends = edges.select(F.col("v").alias("vertex"), F.lit(1).alias("n")).unionByName(
+        edges.select(F.col("u").alias("vertex"), F.lit(0).alias("n"))
+    )
+    seen = ends.groupBy("vertex").agg(F.sum("n").alias("above"), F.min("n").alias("least"))
+    return seen.where("above > 1 OR (above = 1 AND least = 0)").isEmpty()
 
 
 def components(edges: DataFrame, work_dir: str) -> DataFrame:
@@ -66,9 +64,9 @@ def components(edges: DataFrame, work_dir: str) -> DataFrame:
     known = edges.where(F.col("u").isNotNull() & F.col("v").isNotNull())
     ordered = known.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     all_edges = materialize(ordered, f"{work_dir}/edges-0")
-    current, state, round_no = all_edges.where(F.col("u") != F.col("v")), None, 0
-    while (now := _state(current)) != state:
-        state, round_no = now, round_no + 1
+    current, round_no = all_edges.where(F.col("u") != F.col("v")), 0
+    while not _only_stars(current):
+        round_no += 1
         large = materialize(_large_star(current, f"{work_dir}/large-min-{round_no}"), f"{work_dir}/large-{round_no}")
         current = materialize(_small_star(large, f"{work_dir}/small-min-{round_no}"), f"{work_dir}/edges-{round_no}")
     centres = current.select(F.col("u").alias("vertex"), F.col("u").alias("component")).distinct()

@@ -194,6 +194,15 @@ def test_learn_title_fields_scores_other_titles(spark, sf001):
     assert all(0 < r["confidence"] <= 1 for r in rows)
 
 
+def test_components_of_stars_need_no_round(spark, tmp_path):
+    from hirescope.operators.components import components
+
+    edges = spark.createDataFrame([(1, 2), (3, 1), (4, 5), (5, 4), (6, 6)], "u bigint, v bigint")
+    found = components(edges, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6)]
+    assert [p.name for p in tmp_path.iterdir()] == ["edges-0"]
+
+
 def test_components_converge_in_few_rounds_on_a_long_chain(spark, tmp_path):
     from hirescope.operators.components import connected_components
 
