@@ -9,7 +9,8 @@ side counts is settled by the text: its probability is the mean over a few mixin
 weights.
 
 Documents are dealt into blocks. Only the distinct words of a block meet the
-corpus counts, so a frequent word costs one row for each block.
+corpus counts, so a frequent word costs one row for each block. Counting and
+scoring read the same shuffle of the texts.
 """
 
 from __future__ import annotations
@@ -189,7 +190,7 @@ def _block_words(docs: DataFrame) -> DataFrame:
         block = pa.array(np.full(len(word), table.column("block")[0].as_py()))
         return pa.table([block, pa.array(word.view(np.int64)), pa.array(n)], ["block", "word", "n"])
 
-    return docs.select("text", "block", "training").groupBy("block").applyInArrow(count, "block bigint, word bigint, n bigint")
+    return docs.groupBy("block").applyInArrow(count, "block bigint, word bigint, n bigint")
 
 
 def _text_scores(
@@ -258,11 +259,14 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, block_bytes:
     counted = _block_words(rows).select(
         "block", "word", F.sum("n").over(word).alias("n"), (F.col("block") == F.min("block").over(word)).alias("once")
     )
-    counted = materialize(counted, f"{work}/words")
-    sums = counted.where("once and n > 0").agg(F.sum("n"), F.count(F.lit(1))).first()
-    tokens, distinct = int(sums[0] or 0), int(sums[1])
+    learned = F.col("once") & (F.col("n") > 0)
+    totals = counted.agg(
+        F.coalesce(F.sum(F.when(learned, F.col("n"))), F.lit(0)).alias("tokens"), F.count(F.when(learned, 1)).alias("distinct")
+    )
+    counted = counted.drop("once").crossJoin(F.broadcast(totals))
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
+        tokens, distinct = words.column("tokens")[0].as_py(), words.column("distinct")[0].as_py()
         word = words.column("word").to_numpy().view(np.uint64)
         order = np.argsort(word)
         word, counts = word[order], words.column("n").to_numpy()[order]
@@ -281,7 +285,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, block_bytes:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return rows.groupBy("block").cogroup(counted.select("block", "word", "n").groupBy("block")).applyInArrow(score, schema)
+    return rows.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -157,6 +157,18 @@ def test_text_probability(frame, tmp_path):
         assert r["held_out"] == (r["doc_id"] % 5 == 1)
 
 
+def test_text_probability_shuffles_the_texts_once(frame, capsys):
+    import os
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    scored = perplexity.score_texts(frame([prose(k, 30) for k in range(20)]), F.lit(True), vocabulary)
+    assert len(scored.collect()) == 20
+    capsys.readouterr()
+    scored.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "ReusedExchange" in final and len(re.findall(r"FileScan|Scan ExistingRDD", final)) == 1
+
+
 def test_training_windows_cover_whole_texts(frame):
     import os
 
