@@ -11,6 +11,7 @@ them the counts decide.
 from __future__ import annotations
 
 import heapq
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +23,12 @@ SETTLE = 100
 
 
 class Tree(NamedTuple):
-    """For every id: the learned decisions on its path (node numbers; ``sign``
-    1 or -1, 0 past its end) and the log-probability of what follows below."""
+    """Ids below the same learned decisions share a ``leaf``; one more id, found by
+    -1, has a leaf without decisions. For every level and leaf: the decision's node
+    number and ``sign`` (1 or -1, 0 past the path's end). For every id: the
+    log-probability of what follows below its leaf."""
 
+    leaf: np.ndarray
     node: np.ndarray
     sign: np.ndarray
     rest: np.ndarray
@@ -48,28 +52,29 @@ def build_tree(counts: np.ndarray, starts: np.ndarray) -> Tree:
             free += 1
         roots.append(heap[0][1])
     child[free], mass[free] = (roots[0], roots[1]), mass[roots[0]] + mass[roots[1]]
-    node = np.zeros((len(weight), LEVELS), np.int64)
-    sign = np.zeros((len(weight), LEVELS), np.float32)
+    node, sign = np.zeros((LEVELS, _NODES + 1), np.int64), np.zeros((LEVELS, _NODES + 1), np.float32)
+    leaf, leaves = np.full(len(weight) + 1, _NODES), 0
     rest, bias = np.zeros(len(weight)), np.zeros(_NODES, np.float32)
     # Learned nodes are numbered as in a heap: 1 is the root, 2k and 2k + 1 are below k.
     waiting = [(free, 1, [])]
     while waiting:
         at, number, path = waiting.pop()
         if len(path) == LEVELS or at not in child:
+            for level, (k, s) in enumerate(path):
+                node[level, leaves], sign[level, leaves] = k, s
             below = [at]
             while below:
-                leaf = below.pop()
-                if leaf in child:
-                    below += child[leaf]
+                one = below.pop()
+                if one in child:
+                    below += child[one]
                 else:
-                    for level, (k, s) in enumerate(path):
-                        node[leaf, level], sign[leaf, level] = k, s
-                    rest[leaf] = np.log(mass[leaf] / mass[at])
+                    leaf[one], rest[one] = leaves, np.log(mass[one] / mass[at])
+            leaves += 1
             continue
         left, right = child[at]
         bias[number] = np.log(mass[left] / mass[right])
         waiting += [(left, 2 * number, [*path, (number, 1)]), (right, 2 * number + 1, [*path, (number, -1)])]
-    return Tree(np.asfortranarray(node), np.asfortranarray(sign), rest, bias)
+    return Tree(leaf, node, sign, rest, bias)
 
 
 def initial_weights(bias: np.ndarray, seed: int = 3) -> dict[str, np.ndarray]:
@@ -87,15 +92,20 @@ def _masked(near: np.ndarray) -> np.ndarray:
     return np.where(_ALLOWED, near, -np.inf).astype(np.float32)
 
 
-def _attend(w: dict[str, np.ndarray], seen: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``seen``: inputs of each window (windows, BACK + STEP); ``first``: windows
-    without anything before their block. Returns what the gradient needs too."""
-    q, k, v = w["query"][seen[:, BACK:]], w["key"][seen], w["value"][seen]
-    score = np.matmul(q, k.transpose(0, 2, 1)) + _masked(w["near"])
-    score[first, :, :BACK] = -np.inf
-    share = np.exp(score - score.max(axis=2, keepdims=True))
-    share /= share.sum(axis=2, keepdims=True)
-    return q, k, v, share, np.matmul(share, v) + w["last"][seen[:, BACK:]]
+_ONES = np.ones((BACK + STEP, 1), np.float32)
+
+
+def _attention(query: np.ndarray, key: np.ndarray, near: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much each token of a block looks at those before it, and each token's
+    sum. ``key`` has a column for each of them; ``first``: blocks that have nothing
+    before them."""
+    share = np.matmul(query, key)
+    share += near
+    share[first, :, :BACK] = -np.inf
+    # Maxima of columns are found faster than those of short rows.
+    share -= np.ascontiguousarray(share.reshape(-1, BACK + STEP).T).max(axis=0).reshape(*share.shape[:2], 1)
+    np.exp(share, out=share)
+    return share, np.matmul(share.reshape(-1, BACK + STEP), _ONES).reshape(*share.shape[:2], 1)
 
 
 def log_probabilities(
@@ -106,57 +116,92 @@ def log_probabilities(
     ``inputs`` and ``targets`` are blocks of ``STEP``; a block reads the one
     before it unless ``first`` marks it as a text's beginning."""
     total, start = np.zeros(targets.shape), np.zeros(targets.shape)
-    before = np.concatenate((np.zeros_like(inputs[:1]), inputs[:-1]))
     near = _masked(w["near"])
-    # Columns of ones gather each row's total attention and add the output's bias.
-    values = np.concatenate((w["value"], np.ones((INPUTS, 1), np.float32)), axis=1)
-    last = np.concatenate((w["last"], np.zeros((INPUTS, 1), np.float32)), axis=1)
-    out = np.concatenate((w["out"], w["bias"][None]))
+    own, pair = np.concatenate((w["query"], w["last"]), axis=1), np.concatenate((w["key"], w["value"]), axis=1)
+    inputs = np.concatenate((np.zeros_like(inputs[:1]), inputs))
     # Odds against each decision of a path; a decision past its end has sign 0 and doesn't count.
-    node, sign = np.ascontiguousarray(tree.node), np.ascontiguousarray(-tree.sign)
-    taken = (sign != 0).astype(np.float32)
-    for a in range(0, len(inputs), batch):
-        own = inputs[a : a + batch]
-        seen = np.concatenate((before[a : a + batch], own), axis=1)
-        score = np.matmul(w["query"].take(own, axis=0), w["key"].take(seen, axis=0).transpose(0, 2, 1))
-        score += near
-        score[first[a : a + batch], :, :BACK] = -np.inf
-        score -= score.max(axis=2, keepdims=True)
-        np.exp(score, out=score)
-        hidden = np.matmul(score, values.take(seen, axis=0)).reshape(-1, WIDTH + 1)
-        hidden /= hidden[:, WIDTH:].copy()
-        hidden += last.take(own.ravel(), axis=0)
-        z = hidden @ out
+    for a in range(0, len(targets), batch):
+        seen = pair.take(inputs[a : a + batch + 1].ravel(), axis=0)
+        # Each block with the one before it, without a copy.
+        row = seen.strides[0]
+        seen = np.ndarray((len(seen) // STEP - 1, BACK + STEP, 2 * WIDTH), np.float32, seen, strides=(STEP * row, row, seen.itemsize))
+        at = own.take(inputs[a + 1 : a + batch + 1], axis=0)
+        share, whole = _attention(at[..., :WIDTH], seen[..., :WIDTH].transpose(0, 2, 1), near, first[a : a + batch])
+        hidden = np.matmul(share, seen[..., WIDTH:])
+        hidden /= whole
+        hidden += at[..., WIDTH:]
+        z = hidden.reshape(-1, WIDTH) @ w["out"]
+        z += w["bias"]
         goal = targets[a : a + batch].ravel()
-        path = node.take(goal, axis=0)
-        path += np.arange(0, len(goal) * _NODES, _NODES)[:, None]
-        odds = np.clip(z.ravel().take(path), -12, 12)
-        odds *= sign.take(goal, axis=0)
+        leaf = tree.leaf.take(goal)
+        path, sign = tree.node.take(leaf, axis=1), tree.sign.take(leaf, axis=1)
+        path += np.arange(0, z.size, _NODES)
+        odds = np.clip(z.reshape(-1).take(path), -12, 12)
+        odds *= sign
+        np.negative(odds, out=odds)
         np.exp(odds, out=odds)
-        odds += taken.take(goal, axis=0)
-        whole = odds[:, 0].astype(np.float64)
+        odds += sign != 0
+        whole = odds[0].astype(np.float64)
         for level in range(1, LEVELS):
-            whole *= odds[:, level]
+            whole *= odds[level]
         total[a : a + batch] = (tree.rest.take(goal) - np.log(whole)).reshape(-1, STEP)
-        start[a : a + batch] = -np.log1p(np.exp(-np.clip(z[:, 1], -12, 12))).reshape(-1, STEP)
+        start[a : a + batch] = -np.log(1 + np.exp(-np.clip(z[:, 1], -12, 12))).reshape(-1, STEP)
     return total, start
 
 
 class Training:
-    """Weights in training and the running means of their gradients (Adam)."""
+    """Weights in training and the running sums of their gradients (Adam).
+
+    All weights lie in one array, the tables that are read together side by side;
+    ``weights`` names its parts."""
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self.steps = 0
-        self.weights = {name: value.copy() for name, value in weights.items()}
-        self.mean = {name: np.zeros_like(value) for name, value in weights.items()}
-        self.square = {name: np.zeros_like(value) for name, value in weights.items()}
-
-
-def _row_sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` rows the sum of the ``values`` that belong to it."""
-    width = values.shape[1]
-    places = (rows[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(places, values.ravel(), n * width).reshape(n, width).astype(np.float32)
+        self.flat = np.zeros(sum(w.size for w in weights.values()), np.float32)
+        self.mean, self.square, self.slope = (np.zeros_like(self.flat) for _ in range(3))
+        named = self.parts(self.flat)
+        self.weights = {name: named[name] for name in weights}
+        for name, value in weights.items():
+            self.weights[name][:] = value
+
+    @staticmethod
+    def parts(flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of an array that is laid out like the weights."""
+        size = 2 * INPUTS * WIDTH
+        own, pair = flat[:size].reshape(INPUTS, -1), flat[size : 2 * size].reshape(INPUTS, -1)
+        near, out, bias = np.split(flat[2 * size :], np.cumsum([STEP * (BACK + STEP), WIDTH * _NODES]))
+        return {
+            "own": own, "query": own[:, :WIDTH], "last": own[:, WIDTH:],
+            "pair": pair, "key": pair[:, :WIDTH], "value": pair[:, WIDTH:],
+            "near": near.reshape(STEP, -1), "out": out.reshape(WIDTH, -1), "bias": bias,
+        }
+
+    def descend(self, rate: float) -> None:
+        """One step against ``slope``, which is used up."""
+        self.steps += 1
+        # The sums stand for means 0.1 and 0.01 times as large, corrected for their start at 0.
+        mean, square = 0.1 / (1 - 0.9**self.steps), math.sqrt(0.01 / (1 - 0.99**self.steps))
+        slope = self.slope
+        self.mean *= 0.9
+        self.mean += slope
+        self.square *= 0.99
+        slope *= slope
+        self.square += slope
+        np.sqrt(self.square, out=slope)
+        slope += 1e-8 / square
+        np.divide(self.mean, slope, out=slope)
+        slope *= rate / math.sqrt(1 + self.steps / SETTLE) * mean / square
+        self.flat -= slope
+
+
+_PLACES = np.arange(INPUTS * WIDTH).reshape(INPUTS, WIDTH)
+
+
+def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Adds each of ``values`` to its row of ``total (INPUTS, 2 * WIDTH)``; rows may
+    repeat. Neighbouring columns are added together, as one complex number."""
+    places = _PLACES.take(rows.ravel(), axis=0)
+    np.add.at(total.reshape(-1).view(np.complex64), places.ravel(), values.reshape(-1).view(np.complex64))
 
 
 def train(
@@ -166,32 +211,43 @@ def train(
 
     Steps shrink with the root of their number, so weights settle however much
     text a task holds."""
-    w, mean, square = state.weights, state.mean, state.square
+    w, slope = state.parts(state.flat), state.parts(state.slope)
     for a in range(0, len(seen), batch):
-        state.steps += 1
-        step = state.steps
         part = slice(a, a + batch)
         x, goal = seen[part], targets[part].ravel()
-        q, k, v, share, hidden = _attend(w, x, first[part])
-        flat = hidden.reshape(-1, WIDTH)
-        z = np.clip(flat @ w["out"] + w["bias"], -12, 12)
-        nodes, sign = tree.node[goal], tree.sign[goal] * (goal >= 0)[:, None]
-        slope = -sign / (1 + np.exp(np.take_along_axis(z, nodes, axis=1) * sign)) / max(1, (goal >= 0).sum())
-        places = nodes + np.arange(0, z.size, _NODES)[:, None]
-        error = np.bincount(places.ravel(), slope.ravel(), z.size).reshape(z.shape).astype(np.float32)
-        up = (error @ w["out"].T).reshape(hidden.shape)
-        to_share = np.matmul(up, v.transpose(0, 2, 1))
-        to_score = share * (to_share - (to_share * share).sum(axis=2, keepdims=True))
-        grads = {"out": flat.T @ error, "bias": error.sum(axis=0), "near": to_score.sum(axis=0)}
-        own = x[:, BACK:].ravel()
-        for name, at, value in (
-            ("last", own, up),
-            ("query", own, np.matmul(to_score, k)),
-            ("key", x.ravel(), np.matmul(to_score.transpose(0, 2, 1), q)),
-            ("value", x.ravel(), np.matmul(share.transpose(0, 2, 1), up)),
-        ):
-            grads[name] = _row_sums(at, value.reshape(-1, WIDTH), INPUTS)
-        for name, g in grads.items():
-            mean[name] = 0.9 * mean[name] + 0.1 * g
-            square[name] = 0.99 * square[name] + 0.01 * g * g
-            w[name] -= rate / np.sqrt(1 + step / SETTLE) * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+        own, pair = w["own"].take(x[:, BACK:], axis=0), w["pair"].take(x, axis=0)
+        q, k, v = own[..., :WIDTH], pair[..., :WIDTH], pair[..., WIDTH:]
+        share, whole = _attention(q, k.transpose(0, 2, 1), _masked(w["near"]), first[part])
+        share /= whole
+        hidden = np.matmul(share, v)
+        hidden += own[..., WIDTH:]
+        hidden = hidden.reshape(-1, WIDTH)
+        z = hidden @ w["out"]
+        z += w["bias"]
+        leaf = tree.leaf.take(goal)
+        path, sign = tree.node.take(leaf, axis=1), tree.sign.take(leaf, axis=1)
+        path += np.arange(0, z.size, _NODES)
+        odds = np.clip(z.reshape(-1).take(path), -12, 12)
+        odds *= sign
+        np.exp(odds, out=odds)
+        odds += 1
+        odds *= -max(1, np.count_nonzero(goal >= 0))
+        # A path's decisions are different nodes; those past its end add nothing to node 0.
+        error = np.zeros_like(z)
+        error.reshape(-1)[path] = sign / odds
+        up = (error @ w["out"].T).reshape(q.shape)
+        to_score = np.matmul(up, v.transpose(0, 2, 1))
+        to_score *= share
+        to_score -= share * np.matmul(to_score.reshape(-1, BACK + STEP), _ONES).reshape(whole.shape)
+        to_own, to_pair = np.empty_like(own), np.empty_like(pair)
+        np.matmul(to_score, k, out=to_own[..., :WIDTH])
+        to_own[..., WIDTH:] = up
+        np.matmul(to_score.transpose(0, 2, 1), q, out=to_pair[..., :WIDTH])
+        np.matmul(share.transpose(0, 2, 1), up, out=to_pair[..., WIDTH:])
+        state.slope[:] = 0
+        _add_rows(slope["own"], x[:, BACK:], to_own)
+        _add_rows(slope["pair"], x, to_pair)
+        slope["near"][:] = to_score.sum(axis=0)
+        np.matmul(hidden.T, error, out=slope["out"])
+        np.matmul(np.ones(len(error), np.float32), error, out=slope["bias"])
+        state.descend(rate)
