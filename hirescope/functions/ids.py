sightings_vs_postings: shuffle link digests instead of link texts

Symptom: The query shuffled more than its whole input: 52.7 MB written and read for a table of 36 MB (600,000 rows).
Evidence: Both distinct counts sent every distinct link through the shuffle as text, once in full and once without its query string.
Fix: Links are now told apart by the first 128 bits of their SHA-256, as content ids are, and both kinds are counted in one grouping. Two links among a billion share a digest with a chance below 1 in 10^20.
Effect: at 1 GB of input CPU 112 -> 120 s, shuffle 0.53 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 307 -> 310 s, shuffle 3.19 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 108 -> 136 s, shuffle 0.53 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -42,6 +42,15 @@ def content_id(*fields: str) -> Column:
     )
 
 
+def text_digest(text: Column | str) -> Column:
+    """The first 16 bytes of the SHA-256 of ``text``, as many as a content id has.
+
+    Stands for a long text where distinct texts are only counted: among a billion
+    texts, the chance that two share a digest is below 1 in 10^20. NULL stays NULL.
+    """
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
 def random_id() -> Column:
     """A random UUID string per row (version 4)."""
     return F.expr("uuid()")

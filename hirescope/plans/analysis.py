@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.classify import classify_title, classify_with_rule_table
 from ..functions.dates import age_days, posted_date
-from ..functions.ids import content_id
+from ..functions.ids import content_id, text_digest
 from ..functions.links import base_link, posting_key
 from ..functions.text import trim_blanks
 from ..operators import cleaning, reports
@@ -538,13 +538,22 @@ FROM ({ANALYSIS_ROWS_SQL}) GROUP BY ALL
 
 
 def sightings_vs_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, NULL links, distinct full links and distinct base links."""
-    stored = stored_postings(spark, root)
-    return stored.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("job_link").isNull()).alias("null_links"),
-        F.count_distinct("job_link").alias("full_links"),
-        F.count_distinct(base_link("job_link")).alias("base_links"),
+    """Rows, NULL links, distinct full links and distinct base links.
+
+    Links are counted by their digests, so the shuffle carries 16 bytes per
+    distinct link instead of its text."""
+    digests = stored_postings(spark, root).select(
+        text_digest("job_link").alias("full"), text_digest(base_link("job_link")).alias("base")
+    )
+    links = digests.unpivot([], ["full", "base"], "kind", "digest").groupBy("kind", "digest").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    full, missing = F.col("kind") == "full", F.col("digest").isNull()
+    return links.agg(
+        F.coalesce(F.sum(F.when(full, F.col("n"))), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(full & missing, F.col("n"))), F.lit(0)).alias("null_links"),
+        F.count_if(full & ~missing).alias("full_links"),
+        F.count_if(~full & ~missing).alias("base_links"),
     )
 
 

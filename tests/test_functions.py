@@ -480,6 +480,22 @@ def test_dedup_by_base_link_matches_python(spark, rows):
     assert got == {first[0]: count for first, count in groups.values()}
 
 
+@pytest.mark.parametrize("links", [
+    ["https://x/j?a=1", "https://x/j?a=2", "https://x/j#f", "https://x/j", "https://x/j", "https://x/J", "https://x/j "],
+    [None, None, "", "?q", "#f", "https://x/é?q", "https://x/e\u0301?q"],
+    [None],
+], ids=["repeated", "odd", "missing"])
+def test_link_counts_match_python(spark, tmp_path, links):
+    from .helpers import base_link as python_base_link
+
+    # Made-up stored rows written as a table folder for the job to read.
+    data = [(f"id{i}", "T", "C", "A", "2025-03-01", link, i, date(2025, 3, 1)) for i, link in enumerate(links)]
+    spark.createDataFrame(data, STORED_POSTING).write.parquet(f"{tmp_path}/job_data.parquet")
+    known = [link for link in links if link is not None]
+    want = (len(links), len(links) - len(known), len(set(known)), len(set(map(python_base_link, known))))
+    assert [tuple(r) for r in A.sightings_vs_postings(spark, str(tmp_path)).collect()] == [want]
+
+
 @settings(max_examples=20, deadline=None)
 @given(st.dictionaries(st.text(alphabet="abAB é", min_size=1, max_size=4), st.integers(1, 5), min_size=1, max_size=30),
        st.integers(1, 25))
